@@ -62,4 +62,4 @@ def same_value_set(c) -> F.Column:
     col = F.col(c) if isinstance(c, str) else c
     nulls = F.count(F.lit(1)) - F.count(col)
     mixed_null = (nulls > 0) & (F.count(col) > 0)
-    return ~(mixed_null | (F.min(col) != F.max(col)))
+    return ~(mixed_null | F.coalesce(F.min(col) != F.max(col), F.lit(False)))

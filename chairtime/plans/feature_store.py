@@ -322,3 +322,188 @@ def batch_expectations(spark: SparkSession, root: str) -> DataFrame:
     severity = F.when(c == "dentist_null_rate_shift", "warning").otherwise("error")
     return long.select("batch", "check_name", o.cast("double").alias("observed"), passed.alias("passed"),
                        severity.alias("severity"))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------
+
+_SLOT = """CASE WHEN {c} IS NULL THEN NULL WHEN {c} <= 15 THEN 15 WHEN {c} <= 30 THEN 30 WHEN {c} <= 45 THEN 45
+           WHEN {c} <= 60 THEN 60 WHEN {c} <= 90 THEN 90 ELSE 105 END"""
+
+MONTH_SPLIT_SQL = """
+SELECT appointment_pseudo_id, appt_year_month,
+       CASE WHEN appt_year_month <= '2025-02' THEN 'train' ELSE 'test' END AS split
+FROM visit_records WHERE appt_year_month <= '2025-02' OR appt_year_month = '2025-04'
+"""
+
+ALIAS_LOOKUP_SQL = r"""
+SELECT lower(regexp_replace(alias, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g')) AS alias_key,
+       arg_max(class_name, (class_order, alias_order)) AS class_name,
+       arg_min(class_order, (class_order, alias_order)) AS position_class,
+       arg_min(alias_order, (class_order, alias_order)) AS position_alias
+FROM treatment_aliases WHERE alias IS NOT NULL GROUP BY 1
+"""
+
+CLASS_ENCODING_SQL = """
+SELECT class_name, (row_number() OVER (ORDER BY class_name) - 1)::BIGINT AS code
+FROM (SELECT DISTINCT class_name FROM treatment_aliases)
+"""
+
+DURATION_CLASS_SQL = f"""
+SELECT appointment_pseudo_id, scheduled_duration_min, {_SLOT.format(c='scheduled_duration_min')} AS duration_class
+FROM visit_records
+"""
+
+_PROFILE = """
+  SELECT {key} AS entity_id, quantile_cont(scheduled_duration_min, 0.5) AS median_duration,
+         count(*) FILTER (WHERE scheduled_duration_min >= 60) / count(*) AS pct_long, count(*) AS case_count
+  FROM visit_records WHERE appt_year_month <= '2025-02' {filt} GROUP BY 1 HAVING count(*) >= 30
+  UNION ALL
+  SELECT '__global__', quantile_cont(scheduled_duration_min, 0.5),
+         count(*) FILTER (WHERE scheduled_duration_min >= 60) / count(*), count(*)
+  FROM visit_records WHERE appt_year_month <= '2025-02'"""
+
+DOCTOR_PROFILE_SQL = _PROFILE.format(key="dentist_pseudo_id",
+                                     filt="AND has_dentist_id = 1 AND dentist_pseudo_id IS NOT NULL")
+CLINIC_PROFILE_SQL = _PROFILE.format(key="clinic_pseudo_id", filt="AND clinic_pseudo_id IS NOT NULL")
+
+PROFILE_LOOKUP_SQL = f"""
+WITH d AS ({DOCTOR_PROFILE_SQL}), c AS ({CLINIC_PROFILE_SQL}),
+dg AS (SELECT * FROM d WHERE entity_id = '__global__'), cg AS (SELECT * FROM c WHERE entity_id = '__global__')
+SELECT v.appointment_pseudo_id,
+       CASE WHEN v.has_dentist_id = 1 AND d.entity_id IS NOT NULL THEN d.median_duration ELSE dg.median_duration END
+         AS doctor_median_duration,
+       CASE WHEN v.has_dentist_id = 1 AND d.entity_id IS NOT NULL THEN d.pct_long ELSE dg.pct_long END AS doctor_pct_long,
+       CASE WHEN v.has_dentist_id = 1 AND d.entity_id IS NOT NULL THEN 'entity' ELSE 'global' END AS doctor_source,
+       coalesce(c.median_duration, cg.median_duration) AS clinic_median_duration,
+       coalesce(c.pct_long, cg.pct_long) AS clinic_pct_long,
+       CASE WHEN c.entity_id IS NOT NULL THEN 'entity' ELSE 'global' END AS clinic_source
+FROM visit_records v
+LEFT JOIN d ON d.entity_id = v.dentist_pseudo_id AND d.entity_id <> '__global__'
+LEFT JOIN c ON c.entity_id = v.clinic_pseudo_id AND c.entity_id <> '__global__'
+CROSS JOIN dg CROSS JOIN cg
+WHERE v.appt_year_month = '2025-04'
+"""
+
+PROFILE_COVERAGE_SQL = f"""
+WITH p AS ({PROFILE_LOOKUP_SQL})
+SELECT v.clinic_pseudo_id, count(*) AS visits, count(*) FILTER (WHERE v.has_dentist_id = 1) AS with_dentist,
+       count(*) FILTER (WHERE p.doctor_source = 'entity') AS profiled,
+       (count(*) - count(*) FILTER (WHERE p.doctor_source = 'entity')) / count(*) AS fallback_share
+FROM visit_records v JOIN p USING (appointment_pseudo_id) GROUP BY 1
+"""
+
+CLINIC_SLOT_OUTLOOK_SQL = f"""
+WITH c AS ({CLINIC_PROFILE_SQL}),
+t AS (SELECT clinic_pseudo_id, {_SLOT.format(c='scheduled_duration_min')} AS duration_class
+      FROM visit_records WHERE appt_year_month = '2025-04'),
+g AS (SELECT clinic_pseudo_id, duration_class, count(*) AS rows FROM t GROUP BY 1, 2)
+SELECT g.clinic_pseudo_id, g.duration_class, g.rows,
+       g.rows / sum(g.rows) OVER (PARTITION BY g.clinic_pseudo_id) AS share,
+       coalesce(c.median_duration, (SELECT median_duration FROM c WHERE entity_id = '__global__'))
+         AS clinic_median_duration,
+       CASE WHEN c.entity_id IS NOT NULL THEN 'entity' ELSE 'global' END AS source
+FROM g LEFT JOIN c ON c.entity_id = g.clinic_pseudo_id AND c.entity_id <> '__global__'
+"""
+
+TOP_VALUES_SQL = """
+WITH l AS (UNPIVOT (SELECT treatment, tooth_no, surfaces, clinic_pseudo_id, dentist_pseudo_id FROM visit_records)
+           ON treatment, tooth_no, surfaces, clinic_pseudo_id, dentist_pseudo_id INTO NAME column_name VALUE value),
+c AS (SELECT column_name, value, count(*) AS count FROM l WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT column_name, rank::INT AS rank, value, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value) AS rank FROM c)
+WHERE rank <= 5
+"""
+
+CLASS_DISTRIBUTION_SQL = f"""
+WITH g AS (SELECT appt_year_month, {_SLOT.format(c='scheduled_duration_min')} AS duration_class, count(*) AS rows
+           FROM visit_records GROUP BY 1, 2)
+SELECT *, rows / sum(rows) OVER (PARTITION BY appt_year_month) AS share FROM g
+"""
+
+COLUMN_SUMMARY_SQL = """
+WITH l AS (
+  SELECT 'total_amount' AS column_name, total_amount::DOUBLE AS v FROM visit_records
+  UNION ALL SELECT 'scheduled_duration_min' AS column_name, scheduled_duration_min::DOUBLE AS v FROM visit_records
+  UNION ALL SELECT 'checkin_delay_min' AS column_name, checkin_delay_min::DOUBLE AS v FROM visit_records
+  UNION ALL SELECT 'tx_record_offset_min' AS column_name, tx_record_offset_min::DOUBLE AS v FROM visit_records
+  UNION ALL SELECT 'receipt_offset_min' AS column_name, receipt_offset_min::DOUBLE AS v FROM visit_records
+  UNION ALL SELECT 'appointment_rank_in_day' AS column_name, appointment_rank_in_day::DOUBLE AS v FROM visit_records)
+SELECT column_name, count(v) AS count, count(*) - count(v) AS nulls, avg(v) AS mean,
+       CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM l GROUP BY 1
+"""
+
+BALANCED_WEIGHTS_SQL = f"""
+WITH g AS (SELECT {_SLOT.format(c='scheduled_duration_min')} AS duration_class, count(*) AS rows
+           FROM visit_records WHERE appt_year_month <= '2025-02' AND scheduled_duration_min IS NOT NULL GROUP BY 1)
+SELECT duration_class, rows, sum(rows) OVER () / (count(*) OVER () * rows) AS weight FROM g
+"""
+
+LABEL_CODEC_SQL = f"""
+WITH d AS (SELECT DISTINCT {_SLOT.format(c='scheduled_duration_min')} AS duration_class FROM visit_records)
+SELECT duration_class, CASE duration_class WHEN 15 THEN 0 WHEN 30 THEN 1 WHEN 45 THEN 2 WHEN 60 THEN 3
+                                           WHEN 90 THEN 4 WHEN 105 THEN 5 END AS label_index,
+       duration_class AS decoded
+FROM d
+"""
+
+TARGET_ENCODING_SQL = """
+WITH t AS (SELECT * FROM visit_records WHERE appt_year_month <= '2025-02' AND scheduled_duration_min IS NOT NULL),
+g AS (SELECT avg(scheduled_duration_min) AS m FROM t),
+c AS (SELECT clinic_pseudo_id k, avg(scheduled_duration_min) m FROM t GROUP BY 1),
+d AS (SELECT dentist_pseudo_id k, avg(scheduled_duration_min) m FROM t GROUP BY 1),
+x AS (SELECT treatment k, avg(scheduled_duration_min) m FROM t GROUP BY 1)
+SELECT v.appointment_pseudo_id, coalesce(c.m, g.m) AS clinic_te, coalesce(d.m, g.m) AS dentist_te,
+       coalesce(x.m, g.m) AS treatment_te
+FROM visit_records v CROSS JOIN g
+LEFT JOIN c ON c.k IS NOT DISTINCT FROM v.clinic_pseudo_id
+LEFT JOIN d ON d.k IS NOT DISTINCT FROM v.dentist_pseudo_id
+LEFT JOIN x ON x.k IS NOT DISTINCT FROM v.treatment
+"""
+
+BATCH_EXPECTATIONS_SQL = """
+WITH b AS (SELECT avg((dentist_pseudo_id IS NULL)::DOUBLE) AS base FROM visit_records WHERE appt_year_month <= '2025-02'),
+g AS (SELECT appt_year_month AS batch, avg((treatment IS NULL)::DOUBLE) AS treatment_null_rate,
+             coalesce(avg((scheduled_duration_min BETWEEN 5 AND 180)::DOUBLE), 1.0) AS duration_in_range,
+             avg((dentist_pseudo_id IS NULL)::DOUBLE) - (SELECT base FROM b) AS dentist_null_rate_shift
+      FROM visit_records GROUP BY 1)
+SELECT batch, 'treatment_null_rate' AS check_name, treatment_null_rate AS observed,
+       treatment_null_rate <= 0.02 AS passed, 'error' AS severity FROM g
+UNION ALL SELECT batch, 'duration_in_range', duration_in_range, duration_in_range = 1.0, 'error' FROM g
+UNION ALL SELECT batch, 'dentist_null_rate_shift', dentist_null_rate_shift, dentist_null_rate_shift <= 0.05, 'warning' FROM g
+"""
+
+TOOTH_FEATURES_SQL = r"""
+SELECT appointment_pseudo_id, (tooth_no IS NOT NULL)::INT AS has_tooth_no,
+       CASE WHEN tooth_no IS NULL THEN 0
+            WHEN lower(regexp_replace(tooth_no, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g')) IN ('full mouth', 'upper', 'lower') THEN 0
+            ELSE len(list_filter(string_split(tooth_no, ','), lambda x: regexp_replace(x, '[\s\x{00A0}]', '', 'g') <> '')) END::INT
+         AS tooth_count,
+       coalesce((lower(regexp_replace(tooth_no, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g')) IN ('full mouth', 'upper', 'lower'))::INT, 0)
+         AS is_area_treatment
+FROM visit_records
+"""
+
+SURFACE_COUNT_SQL = """
+SELECT appointment_pseudo_id, coalesce(len(string_split(surfaces, ',')), 0)::INT AS surface_count FROM visit_records
+"""
+
+SENTINEL_FILL_SQL = """
+SELECT appointment_pseudo_id, CASE WHEN appt_hour_bucket = 0 THEN -1 ELSE appt_hour_bucket END AS appt_hour_bucket,
+       CASE WHEN has_dentist_id = 0 OR appointment_rank_in_day IS NULL THEN 0 ELSE appointment_rank_in_day END
+         AS appointment_rank_in_day, is_first_case, has_dentist_id
+FROM visit_records
+"""
+
+ENTITY_CATALOG_SQL = f"""
+SELECT 'dentist' AS kind, entity_id, entity_id AS label, NULL::BIGINT AS code, case_count
+FROM ({DOCTOR_PROFILE_SQL}) WHERE entity_id <> '__global__'
+UNION ALL
+SELECT 'clinic', entity_id, entity_id, NULL, case_count FROM ({CLINIC_PROFILE_SQL}) WHERE entity_id <> '__global__'
+UNION ALL
+SELECT 'class', class_name,
+       array_to_string(list_transform(string_split(replace(class_name, '_', ' '), ' '),
+                                      lambda w: upper(w[1]) || lower(w[2:])), ' '),
+       code, NULL FROM ({CLASS_ENCODING_SQL})
+"""

@@ -201,3 +201,185 @@ def build_feature_store_v1(spark: SparkSession, root: str, out_dir: str | None =
     if out_dir:
         out.filter(F.col("split").isNotNull()).write.mode("overwrite").partitionBy("split").parquet(out_dir)
     return out
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------
+
+_WALL = r"regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')"
+
+
+def _ts(c: str) -> str:
+    return f"CASE WHEN {_WALL.format(c=c)} THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
+
+
+MERGE_EXPORTS_SQL = """
+SELECT row_number() OVER (ORDER BY export_file, export_row) AS merge_order,
+       dense_rank() OVER (ORDER BY export_file)::INT AS file_index,
+       export_file, export_row, appointment_id, clinic_name, license_no, total_amount, appointment_start
+FROM appointment_exports
+"""
+
+DEDUP_EXPORTS_KEEP_LAST_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY appointment_id ORDER BY export_file DESC, export_row DESC) AS rn,
+         count(*) OVER (PARTITION BY appointment_id) AS copies,
+         count(DISTINCT coalesce(CAST(total_amount AS VARCHAR), '<null>')) OVER (PARTITION BY appointment_id) AS nd
+  FROM appointment_exports)
+SELECT appointment_id, export_file, export_row, total_amount, clinic_name, appointment_start, copies,
+       nd > 1 AS changed
+FROM ranked WHERE rn = 1
+"""
+
+EXPORT_REVISIONS_SQL = """
+WITH o AS (
+  SELECT *, row_number() OVER (PARTITION BY appointment_id ORDER BY export_file, export_row) AS f,
+            row_number() OVER (PARTITION BY appointment_id ORDER BY export_file DESC, export_row DESC) AS l
+  FROM appointment_exports),
+g AS (SELECT appointment_id, count(DISTINCT export_file) AS files, count(*) AS rows,
+             min(export_file) AS first_file, max(export_file) AS last_file FROM o GROUP BY 1)
+SELECT g.*, a.total_amount AS first_amount, b.total_amount AS last_amount,
+       NOT (a.total_amount IS NOT DISTINCT FROM b.total_amount
+            OR (isnan(a.total_amount) AND isnan(b.total_amount))) AS amount_changed
+FROM g JOIN o a ON a.appointment_id IS NOT DISTINCT FROM g.appointment_id AND a.f = 1
+       JOIN o b ON b.appointment_id IS NOT DISTINCT FROM g.appointment_id AND b.l = 1
+WHERE files >= 2
+"""
+
+EXPORT_PRECHECK_SQL = """
+WITH pc AS (SELECT clinic_name, count(DISTINCT branch_id) AS b FROM appointment_exports
+            WHERE clinic_name IS NOT NULL GROUP BY 1)
+SELECT count(*) AS rows, count(DISTINCT clinic_name) AS clinics, count(DISTINCT branch_id) AS branches,
+       count(DISTINCT license_no) AS licences,
+       (SELECT min(b) FROM pc) AS branches_per_clinic_min,
+       (SELECT trunc(quantile_cont(b, 0.5))::BIGINT FROM pc) AS branches_per_clinic_median,
+       (SELECT max(b) FROM pc) AS branches_per_clinic_max,
+       count(*) FILTER (WHERE clinic_name IS NULL) AS null_clinic,
+       count(*) FILTER (WHERE branch_id IS NULL) AS null_branch,
+       count(*) FILTER (WHERE license_no IS NULL) AS null_licence,
+       count(*) FILTER (WHERE appointment_start IS NULL) AS null_start
+FROM appointment_exports
+"""
+
+GENERALIZE_TIMES_SQL = f"""
+WITH t AS (SELECT export_file, export_row, {_ts('appointment_start')} AS ts FROM appointment_exports)
+SELECT export_file, export_row, strftime(ts, '%Y-%m') AS appt_year_month,
+       (isodow(ts) - 1)::INT AS appt_day_of_week, (hour(ts) // 4 * 4)::INT AS appt_hour_bucket
+FROM t
+"""
+
+MINUTE_OFFSETS_SQL = f"""
+WITH t AS (SELECT export_file, export_row, {_ts('appointment_start')} AS s, {_ts('appointment_end')} AS e,
+                  {_ts('check_in_time')} AS c, {_ts('treatment_record_time')} AS r, {_ts('receipt_time')} AS p
+           FROM appointment_exports)
+SELECT export_file, export_row,
+       floor(epoch(e) / 60 - epoch(s) / 60)::BIGINT AS scheduled_duration_min,
+       floor((epoch(c) - epoch(s)) / 60)::BIGINT AS checkin_delay_min,
+       floor((epoch(r) - epoch(s)) / 60)::BIGINT AS tx_record_offset_min,
+       floor((epoch(p) - epoch(s)) / 60)::BIGINT AS receipt_offset_min
+FROM t
+"""
+
+K_ANONYMITY_FILTER_SQL = """
+SELECT appointment_pseudo_id, clinic_pseudo_id, appt_year_month, appt_day_of_week, appt_hour_bucket,
+       dentist_pseudo_id, scheduled_duration_min
+FROM (SELECT *, count(*) OVER (PARTITION BY clinic_pseudo_id, appt_year_month, appt_day_of_week,
+                                            appt_hour_bucket) AS n FROM visit_records)
+WHERE n >= 5
+"""
+
+K_ANONYMITY_REPORT_SQL = """
+WITH g AS (SELECT count(*) AS n FROM visit_records
+           GROUP BY clinic_pseudo_id, appt_year_month, appt_day_of_week, appt_hour_bucket),
+s AS (SELECT count(*) AS total_groups, count(*) FILTER (WHERE n < 5) AS violating_groups,
+             coalesce(sum(n) FILTER (WHERE n < 5), 0)::BIGINT AS violating_rows,
+             coalesce(sum(n), 0)::BIGINT AS total_rows FROM g)
+SELECT *, CASE WHEN total_rows = 0 THEN 0.0 ELSE 100.0 * violating_rows / total_rows END AS violating_pct,
+       CASE WHEN violating_groups = 0 THEN NULL
+            WHEN 100.0 * violating_rows / total_rows < 1 THEN 'minor'
+            WHEN 100.0 * violating_rows / total_rows < 5 THEN 'moderate' ELSE 'severe' END AS verdict
+FROM s
+"""
+
+_DURATIONS = f"""
+  SELECT *, (epoch({_ts('receipt_time')}) - epoch({_ts('check_in_time')})) / 60.0 AS actual_duration,
+            (epoch({_ts('appointment_end')}) - epoch({_ts('appointment_start')})) / 60.0 AS scheduled_duration
+  FROM appointment_exports"""
+
+DURATION_RANGE_FILTER_SQL = f"""
+SELECT export_file, export_row, appointment_id, actual_duration, scheduled_duration
+FROM ({_DURATIONS})
+WHERE actual_duration BETWEEN 10 AND 150 AND scheduled_duration BETWEEN 5 AND 180
+"""
+
+DURATION_CLASS_V1_SQL = f"""
+SELECT export_file, export_row, actual_duration,
+       CASE WHEN actual_duration <= 22 THEN 15 WHEN actual_duration <= 37 THEN 30
+            WHEN actual_duration <= 52 THEN 45 WHEN actual_duration <= 67 THEN 60
+            WHEN actual_duration <= 82 THEN 75 WHEN actual_duration <= 97 THEN 90 ELSE 105 END AS duration_class
+FROM ({_DURATIONS})
+WHERE actual_duration BETWEEN 10 AND 150 AND scheduled_duration BETWEEN 5 AND 180
+"""
+
+FILL_DEFAULTS_SQL = """
+SELECT export_file, export_row,
+       CASE WHEN total_amount IS NULL OR isnan(total_amount) THEN 0.0 ELSE total_amount END AS total_amount,
+       coalesce(len(string_split(tooth_no, ',')), 1)::INT AS tooth_count,
+       (notes IS NOT NULL)::INT AS has_notes, coalesce(treatment, 'unknown') AS treatment_text
+FROM appointment_exports
+"""
+
+CHRONO_SPLIT_SQL = f"""
+SELECT export_file, export_row, appointment_id,
+       CASE WHEN month(c) BETWEEN 1 AND 3 THEN 'train'
+            WHEN month(c) = 4 AND day(c) <= 15 THEN 'validation'
+            WHEN month(c) = 4 AND day(c) >= 16 THEN 'test' END AS split
+FROM (SELECT *, {_ts('check_in_time')} AS c FROM appointment_exports)
+WHERE month(c) BETWEEN 1 AND 4
+"""
+
+COMPLEX_KEYWORD_FLAG_SQL = """
+SELECT export_file, export_row,
+       coalesce((lower(treatment) SIMILAR TO '.*(root|endo|รากฟัน|crown|ครอบ|bridge|สะพาน|implant|ฝัง|extract|ถอน|ผ่าตัด|surgery).*')::INT, 0)
+         AS has_complex_treatment,
+       coalesce(len(string_split(treatment, ',')), 1)::INT AS treatment_count
+FROM appointment_exports
+"""
+
+NOTES_KEYWORD_FLAGS_SQL = """
+SELECT export_file, export_row,
+  coalesce((contains(lower(notes), 'ผ่า') OR contains(lower(notes), 'ผ่าตัด') OR contains(lower(notes), 'surgery')
+            OR contains(lower(notes), 'extraction complex'))::INT, 0) AS has_surgical_kw,
+  coalesce((contains(lower(notes), 'ยาก') OR contains(lower(notes), 'ซับซ้อน') OR contains(lower(notes), 'ลึก')
+            OR contains(lower(notes), 'คุด'))::INT, 0) AS has_difficult_kw,
+  coalesce((contains(lower(notes), 'กลัว') OR contains(lower(notes), 'คลายกังวล')
+            OR contains(lower(notes), 'sedation'))::INT, 0) AS has_anxiety_kw,
+  coalesce((contains(lower(notes), 'ซ้ำ') OR contains(lower(notes), 'repeat')
+            OR contains(lower(notes), 'rework'))::INT, 0) AS has_retry_kw
+FROM appointment_exports
+"""
+
+TIME_OF_DAY_V1_SQL = f"""
+SELECT export_file, export_row,
+       CASE WHEN c IS NULL THEN NULL WHEN hour(c) BETWEEN 6 AND 11 THEN 0
+            WHEN hour(c) BETWEEN 12 AND 16 THEN 1 ELSE 2 END AS time_of_day_enc,
+       (isodow(c) - 1)::INT AS day_of_week
+FROM (SELECT *, {_ts('check_in_time')} AS c FROM appointment_exports)
+"""
+
+BRANCH_MEDIAN_FEATURE_SQL = f"""
+WITH k AS (SELECT * FROM ({_DURATIONS})
+           WHERE actual_duration BETWEEN 10 AND 150 AND scheduled_duration BETWEEN 5 AND 180)
+SELECT export_file, export_row, branch_id,
+       CASE WHEN branch_id IS NULL THEN (SELECT quantile_cont(actual_duration, 0.5) FROM k)
+            ELSE quantile_cont(actual_duration, 0.5) OVER (PARTITION BY branch_id) END AS branch_median_duration
+FROM k
+"""
+
+FIRST_CASE_FLAG_SQL = f"""
+WITH t AS (SELECT export_file, export_row, branch_id, {_ts('check_in_time')} AS c FROM appointment_exports)
+SELECT export_file, export_row,
+       CASE WHEN branch_id IS NULL OR c IS NULL THEN 0
+            WHEN row_number() OVER (PARTITION BY branch_id, CAST(c AS DATE), (branch_id IS NULL OR c IS NULL)
+                                    ORDER BY c, export_file, export_row) = 1 THEN 1 ELSE 0 END AS is_first_case
+FROM t
+"""

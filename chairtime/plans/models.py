@@ -54,6 +54,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _stored(spark: SparkSession, path: str, build) -> DataFrame:
+    """Read the Parquet result at ``path``, computing and writing it first when
+    it is not there yet (results are keyed by an input fingerprint)."""
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def matrices(spark: SparkSession, root: str) -> DataFrame:
     """Train and test feature matrices (written once per input fingerprint)."""
     path = f"{shared_dir(spark)}/feature_store/{_fingerprint(spark, root)}"
@@ -117,7 +125,9 @@ def permutation_importance(spark: SparkSession, root: str, repeats: int = 10) ->
 
 
 def rank_features(spark: SparkSession, root: str) -> DataFrame:
-    return tr.rank_features(tree_importance(spark, root), permutation_importance(spark, root))
+    path = f"{shared_dir(spark)}/rankings/{_fingerprint(spark, root, tr.params_json(JOB_PARAMS))}"
+    return _stored(spark, path, lambda: tr.rank_features(tree_importance(spark, root),
+                                                         permutation_importance(spark, root)))
 
 
 def _kept_features(spark, root) -> list[str]:
@@ -136,6 +146,11 @@ def prune_and_retrain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _candidates(spark: SparkSession, root: str, baseline_f1: float = BASELINE_F1) -> DataFrame:
+    path = f"{shared_dir(spark)}/candidates/{_fingerprint(spark, root, tr.params_json(JOB_PARAMS), baseline_f1)}"
+    return _stored(spark, path, lambda: _compare_candidates(spark, root, baseline_f1))
+
+
+def _compare_candidates(spark: SparkSession, root: str, baseline_f1: float) -> DataFrame:
     kept = _kept_features(spark, root)
     full, _, _ = _candidate_metrics(spark, root, fe.FEATURES)
     pruned, _, _ = _candidate_metrics(spark, root, kept)

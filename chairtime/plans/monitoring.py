@@ -229,3 +229,64 @@ def retrain_verdict(spark: SparkSession, root: str, baseline_f1: float = 0.4059)
         output=output_drift(spark, root),
         drift=feature_drift(spark, root),
         baseline_f1=baseline_f1)
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------
+
+_LATEST = """
+  SELECT request_id, arg_max(actual_duration, arrival_seq) AS actual_duration,
+         arg_max(completed_at, arrival_seq) AS completed_at, count(*) AS outcome_count
+  FROM outcome_events GROUP BY 1"""
+
+RECORD_OUTCOMES_SQL = f"""
+SELECT l.id, l.request_id, l.predicted_slot, l.model_version, o.actual_duration, o.completed_at,
+       coalesce(o.outcome_count, 0) AS outcome_count
+FROM prediction_log l LEFT JOIN ({_LATEST}) o ON o.request_id = l.request_id
+"""
+
+ORPHAN_OUTCOMES_SQL = """
+SELECT arrival_seq, request_id, actual_duration, completed_at FROM outcome_events o
+WHERE NOT EXISTS (SELECT 1 FROM prediction_log l WHERE l.request_id = o.request_id)
+"""
+
+LOG_COUNTS_SQL = """
+SELECT count(*) AS predictions_total,
+       count(*) FILTER (WHERE request_id IN (SELECT request_id FROM outcome_events)) AS labeled_total
+FROM prediction_log
+"""
+
+_LABELLED = f"""
+  SELECT l.*, o.actual_duration,
+         CASE WHEN o.actual_duration <= 15 THEN 15 WHEN o.actual_duration <= 30 THEN 30
+              WHEN o.actual_duration <= 45 THEN 45 WHEN o.actual_duration <= 60 THEN 60
+              WHEN o.actual_duration <= 90 THEN 90 ELSE 105 END AS actual_slot
+  FROM prediction_log l JOIN ({_LATEST}) o ON o.request_id = l.request_id"""
+
+CLASS_REPORT_SQL = f"""
+WITH lab AS ({_LABELLED}),
+cls AS (SELECT actual_slot AS c FROM lab UNION SELECT predicted_slot FROM lab),
+pc AS (SELECT c, (SELECT count(*) FROM lab WHERE actual_slot = c AND predicted_slot = c) AS tp,
+              (SELECT count(*) FROM lab WHERE predicted_slot = c) AS np,
+              (SELECT count(*) FROM lab WHERE actual_slot = c) AS support FROM cls),
+m AS (SELECT c, CASE WHEN np = 0 THEN 0.0 ELSE tp / np END AS precision,
+             CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall, support FROM pc),
+f AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM m)
+SELECT CAST(c AS VARCHAR) AS slot, precision, recall, f1, support FROM f
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM f
+UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+                 sum(f1 * support) / sum(support), sum(support) FROM f
+"""
+
+OUTPUT_DRIFT_SQL = """
+WITH t AS (SELECT CASE WHEN scheduled_duration_min <= 15 THEN 15 WHEN scheduled_duration_min <= 30 THEN 30
+                       WHEN scheduled_duration_min <= 45 THEN 45 WHEN scheduled_duration_min <= 60 THEN 60
+                       WHEN scheduled_duration_min <= 90 THEN 90 ELSE 105 END AS slot, count(*) AS n
+           FROM visit_records WHERE appt_year_month <= '2025-02' AND scheduled_duration_min IS NOT NULL GROUP BY 1),
+ts AS (SELECT slot, n / sum(n) OVER () AS train_share FROM t),
+ls AS (SELECT predicted_slot AS slot, count(*) / sum(count(*)) OVER () AS live_share FROM prediction_log GROUP BY 1)
+SELECT coalesce(ts.slot, ls.slot)::INT AS slot, coalesce(train_share, 0.0) AS train_share,
+       coalesce(live_share, 0.0) AS live_share,
+       100 * (coalesce(live_share, 0.0) - coalesce(train_share, 0.0)) AS shift_pp,
+       abs(100 * (coalesce(live_share, 0.0) - coalesce(train_share, 0.0))) > 8 AS flagged
+FROM ts FULL OUTER JOIN ls ON ts.slot = ls.slot
+"""
