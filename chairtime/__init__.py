@@ -15,3 +15,12 @@ The library is organised by layer:
 """
 
 __all__ = ["session"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside tasks (pandas UDFs, mapInPandas,
+# stateful stream functions) are shipped with the task by value, so executors
+# need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

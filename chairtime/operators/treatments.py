@@ -10,7 +10,6 @@ joined back to the rows.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,8 +94,6 @@ def match_fuzzy(texts: DataFrame, lookup: DataFrame, min_score: float = FUZZY_MI
     ``min_score``. The (bounded, size-checked) dictionary is shipped to the tasks;
     each task scores its share of the distinct texts in Arrow batches."""
     dictionary = _dictionary_rows(lookup)
-    # Ship the scorer with the task so executors need no installed copy of it.
-    cloudpickle.register_pickle_by_value(similarity)
 
     def score_batches(batches):
         for pdf in batches:

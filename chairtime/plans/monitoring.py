@@ -140,17 +140,25 @@ def sentinel_rates(spark: SparkSession, root: str) -> DataFrame:
     return mo.sentinel_rates(live, fs.unknown_code(spark, root), stats)
 
 
+def snapshot_of(spark: SparkSession, root: str, log: DataFrame, outcomes: DataFrame,
+                baselines: dict | None = None) -> DataFrame:
+    """The monitoring snapshot of a given log and outcome table against the
+    training reference under ``root``."""
+    live = dr.live_features(log)
+    drift = dr.feature_drift(reference_counts(spark, root), dr.value_counts(live, fe.FEATURES))
+    drift = drift.filter((F.col("ref_rows") > 0) & (F.col("live_rows") > 0))
+    shares = st.class_distribution(log, "predicted_slot").select("predicted_slot", "share")
+    train_stats = st.feature_stats(md.train_matrix(spark, root), fe.FEATURES, fs.unknown_code(spark, root))
+    sentinels = mo.sentinel_rates(live, fs.unknown_code(spark, root), train_stats)
+    return mo.monitoring_snapshot(drift, mo.input_missing_rate(log), sentinels, mo.live_quality(log, outcomes),
+                                  mo.log_counts(log, outcomes), shares, baselines or BASELINES)
+
+
 def refresh_monitoring(spark: SparkSession, root: str, baselines: dict | None = None,
                        out_path: str | None = None) -> DataFrame:
     """The whole monitoring snapshot as (metric, label, value) rows; with
     ``out_path`` it is also written there with its computation time."""
-    log, outcomes = prediction_log(spark, root), outcome_events(spark, root)
-    drift = dr.feature_drift(reference_counts(spark, root), live_counts(spark, root))
-    drift = drift.filter((F.col("ref_rows") > 0) & (F.col("live_rows") > 0))
-    shares = st.class_distribution(log, "predicted_slot").select("predicted_slot", "share")
-    snap = mo.monitoring_snapshot(drift, mo.input_missing_rate(log), sentinel_rates(spark, root),
-                                  mo.live_quality(log, outcomes), mo.log_counts(log, outcomes), shares,
-                                  baselines or BASELINES)
+    snap = snapshot_of(spark, root, prediction_log(spark, root), outcome_events(spark, root), baselines)
     if out_path:
         snap.withColumn("as_of", F.current_timestamp()).write.mode("overwrite").parquet(out_path)
     return snap
