@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from chairtime.functions import similarity
 from chairtime.functions import text as tx
-from chairtime.operators.common import bounded_broadcast
 
 UNKNOWN = "UNKNOWN"
 COMPOSITE_CLASS = "COMPOSITE_FILL"
@@ -54,32 +53,40 @@ def distinct_texts(df: DataFrame, text_col: str = "treatment") -> DataFrame:
     return df.select(F.col(text_col).alias("treatment")).filter(F.col("treatment").isNotNull()).distinct()
 
 
+def _dictionary_rows(lookup: DataFrame) -> list[tuple[str, str]]:
+    """The alias dictionary in dictionary order, proven small before it is
+    shipped to tasks."""
+    rows = (lookup.orderBy("position_class", "position_alias", "alias_key")
+            .select("alias_key", "class_name").limit(MAX_DICTIONARY_ROWS + 1).collect())
+    if len(rows) > MAX_DICTIONARY_ROWS:
+        raise ValueError("alias dictionary too large to ship to tasks")
+    return [(r.alias_key, r.class_name) for r in rows]
+
+
+def _as_map(pairs) -> F.Column:
+    """A literal map column; empty dictionaries give an empty typed map."""
+    if not pairs:
+        return F.create_map().cast("map<string,string>")
+    return F.create_map(*[F.lit(x) for pair in pairs for x in pair])
+
+
+def prefix_of(c) -> F.Column:
+    prefix = F.regexp_extract(tx.strip_ws(c), PREFIX_RE, 1)
+    return F.when(prefix != "", prefix)
+
+
 def match_prefix(texts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Stage 1: ASCII letters before an em dash, looked up as an alias."""
-    prefix = F.regexp_extract(tx.strip_ws("treatment"), PREFIX_RE, 1)
-    with_prefix = texts.withColumn("prefix", F.when(prefix != "", prefix))
-    lk = bounded_broadcast(lookup.select(F.col("alias_key").alias("_k"),
-                                         F.col("class_name").alias("prefix_class")),
-                           MAX_DICTIONARY_ROWS, "alias dictionary")
-    return (with_prefix.join(lk, F.lower(F.col("prefix")) == F.col("_k"), "left")
+    dictionary = _as_map(_dictionary_rows(lookup))
+    return (texts.withColumn("prefix", prefix_of("treatment"))
+            .withColumn("prefix_class", F.try_element_at(dictionary, F.lower("prefix")))
             .select("treatment", "prefix", "prefix_class"))
 
 
 def match_exact(texts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Stage 2: stripped, lower-cased equality with an alias."""
-    lk = bounded_broadcast(lookup.select(F.col("alias_key").alias("_k"),
-                                         F.col("class_name").alias("exact_class")),
-                           MAX_DICTIONARY_ROWS, "alias dictionary")
-    return (texts.join(lk, alias_key("treatment") == F.col("_k"), "left")
-            .select("treatment", "exact_class"))
-
-
-def _dictionary_rows(lookup: DataFrame) -> list[tuple[str, str]]:
-    rows = (lookup.orderBy("position_class", "position_alias", "alias_key")
-            .select("alias_key", "class_name").limit(MAX_DICTIONARY_ROWS + 1).collect())
-    if len(rows) > MAX_DICTIONARY_ROWS:
-        raise ValueError("alias dictionary too large to ship to tasks")
-    return [(r.alias_key, r.class_name) for r in rows]
+    dictionary = _as_map(_dictionary_rows(lookup))
+    return texts.select("treatment", F.try_element_at(dictionary, alias_key("treatment")).alias("exact_class"))
 
 
 FUZZY_SCHEMA = T.StructType([
@@ -88,13 +95,14 @@ FUZZY_SCHEMA = T.StructType([
     T.StructField("fuzzy_class", T.StringType()),
 ])
 
+STAGED_SCHEMA = T.StructType([
+    T.StructField("treatment", T.StringType()),
+    T.StructField("treatment_canonical", T.StringType()),
+    T.StructField("match_stage", T.StringType()),
+])
 
-def match_fuzzy(texts: DataFrame, lookup: DataFrame, min_score: float = FUZZY_MIN_SCORE) -> DataFrame:
-    """Stage 3: best partial similarity against every alias, accepted at
-    ``min_score``. The (bounded, size-checked) dictionary is shipped to the tasks;
-    each task scores its share of the distinct texts in Arrow batches."""
-    dictionary = _dictionary_rows(lookup)
 
+def _fuzzy_batches(dictionary, min_score):
     def score_batches(batches):
         for pdf in batches:
             best, klass = [], []
@@ -102,28 +110,51 @@ def match_fuzzy(texts: DataFrame, lookup: DataFrame, min_score: float = FUZZY_MI
                 s, c = similarity.best_alias(t or "", dictionary)
                 best.append(float(s))
                 klass.append(c if s >= min_score else None)
-            yield pd.DataFrame({"treatment": pdf["treatment"], "best_score": best,
-                                "fuzzy_class": klass})
+            yield pd.DataFrame({"treatment": pdf["treatment"], "best_score": best, "fuzzy_class": klass})
+    return score_batches
+
 
+def match_fuzzy(texts: DataFrame, lookup: DataFrame, min_score: float = FUZZY_MIN_SCORE) -> DataFrame:
+    """Stage 3: best partial similarity against every alias, accepted at
+    ``min_score``. The (bounded, size-checked) dictionary is shipped to the tasks;
+    each task scores its share of the distinct texts in Arrow batches."""
+    dictionary = _dictionary_rows(lookup)
     prepared = texts.select("treatment", alias_key("treatment").alias("_t"))
-    return prepared.mapInPandas(score_batches, FUZZY_SCHEMA)
-
-
-def canonical_texts(texts: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Distinct text -> (treatment_canonical, match_stage), fuzzy only for the
-    texts that prefix and exact matching leave open."""
-    staged = (match_prefix(texts, lookup).join(match_exact(texts, lookup), "treatment")
-              .withColumn("_early", F.coalesce("prefix_class", "exact_class")))
-    open_texts = staged.filter(F.col("_early").isNull()).select("treatment")
-    fuzzy = match_fuzzy(open_texts, lookup).select("treatment", "fuzzy_class")
-    out = staged.join(fuzzy, "treatment", "left")
-    stage = (F.when(F.col("prefix_class").isNotNull(), "prefix")
-             .when(F.col("exact_class").isNotNull(), "exact")
-             .when(F.col("fuzzy_class").isNotNull(), "fuzzy").otherwise("none"))
-    return out.select("treatment",
-                      F.coalesce("prefix_class", "exact_class", "fuzzy_class", F.lit(UNKNOWN))
-                      .alias("treatment_canonical"),
-                      stage.alias("match_stage"))
+    return prepared.mapInPandas(_fuzzy_batches(dictionary, min_score), FUZZY_SCHEMA)
+
+
+def canonical_texts(texts: DataFrame, lookup: DataFrame, min_score: float = FUZZY_MIN_SCORE) -> DataFrame:
+    """Distinct text -> (treatment_canonical, match_stage) in one pass: prefix
+    and exact lookups are map lookups in the JVM, and the similarity scorer runs
+    in the same task only for the texts they leave open."""
+    rows = _dictionary_rows(lookup)
+    dictionary = _as_map(rows)
+    early = texts.select(
+        "treatment", alias_key("treatment").alias("_t"),
+        F.try_element_at(dictionary, F.lower(prefix_of("treatment"))).alias("_prefix"),
+        F.try_element_at(dictionary, alias_key("treatment")).alias("_exact"))
+
+    def resolve(batches):
+        for pdf in batches:
+            canon, stage = [], []
+            for t, p, e in zip(pdf["_t"], pdf["_prefix"], pdf["_exact"]):
+                if p is not None:
+                    canon.append(p)
+                    stage.append("prefix")
+                elif e is not None:
+                    canon.append(e)
+                    stage.append("exact")
+                else:
+                    s, c = similarity.best_alias(t or "", rows)
+                    if c is not None and s >= min_score:
+                        canon.append(c)
+                        stage.append("fuzzy")
+                    else:
+                        canon.append(UNKNOWN)
+                        stage.append("none")
+            yield pd.DataFrame({"treatment": pdf["treatment"], "treatment_canonical": canon, "match_stage": stage})
+
+    return early.mapInPandas(resolve, STAGED_SCHEMA)
 
 
 def canonicalize(df: DataFrame, aliases: DataFrame, text_col: str = "treatment") -> DataFrame:
@@ -131,17 +162,18 @@ def canonicalize(df: DataFrame, aliases: DataFrame, text_col: str = "treatment")
     composite_treatment_flag to every row; a class without a code fails."""
     lookup = alias_lookup(aliases)
     per_text = canonical_texts(distinct_texts(df, text_col), lookup)
-    codes = bounded_broadcast(class_encoding(aliases).withColumnRenamed("class_name", "_cls"),
-                              MAX_DICTIONARY_ROWS, "class encoding")
+    codes = class_encoding(aliases).limit(MAX_DICTIONARY_ROWS + 1).collect()
+    if len(codes) > MAX_DICTIONARY_ROWS:
+        raise ValueError("class encoding too large to ship to tasks")
+    code_map = F.create_map(*[F.lit(x) for r in codes for x in (r.class_name, r.code)]) if codes \
+        else F.create_map().cast("map<string,bigint>")
     joined = df.join(per_text.withColumnRenamed("treatment", "_text"),
                      F.col(text_col) == F.col("_text"), "left").drop("_text")
     joined = (joined.withColumn("treatment_canonical", F.coalesce("treatment_canonical", F.lit(UNKNOWN)))
               .withColumn("match_stage", F.coalesce("match_stage", F.lit("none"))))
-    coded = joined.join(codes, F.col("treatment_canonical") == F.col("_cls"), "left").drop("_cls")
-    code = F.when(F.col("code").isNull(),
-                  F.raise_error(F.concat(F.lit("treatment class has no code: "), F.col("treatment_canonical"))))
-    return (coded.withColumn("treatment_class", F.coalesce(F.col("code"), code.cast("long")))
-            .drop("code")
+    code = F.try_element_at(code_map, F.col("treatment_canonical"))
+    missing = F.raise_error(F.concat(F.lit("treatment class has no code: "), F.col("treatment_canonical")))
+    return (joined.withColumn("treatment_class", F.coalesce(code, missing.cast("long")))
             .withColumn("composite_treatment_flag",
                         (F.col("treatment_canonical") == COMPOSITE_CLASS).cast("int")))
 

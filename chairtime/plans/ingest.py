@@ -101,7 +101,12 @@ def anonymize_exports(spark: SparkSession, root: str, key: bytes | None = None,
     log.info("pre-check: %s", pre.asDict())
     names = ("merged", "deduplicated", "with_dentist", "k_anonymous")
     obs = {n: Observation(n) for n in names}
-    table = pv.anonymize(raw, key, k=k, observe=obs)
+
+    def stage(shaped: DataFrame) -> DataFrame:
+        shaped.write.mode("overwrite").parquet(f"{out_dir}/shaped")
+        return spark.read.parquet(f"{out_dir}/shaped")
+
+    table = pv.anonymize(raw, key, k=k, observe=obs, stage=stage)
     table.write.mode("overwrite").partitionBy("appt_year_month").parquet(f"{out_dir}/visits")
     counts = [(n, int(obs[n].get.get("rows", 0))) for n in names]
     log.info("rows kept per step: %s", counts)
