@@ -104,7 +104,7 @@ def anonymize_exports(spark: SparkSession, root: str, key: bytes | None = None,
 
     def stage(shaped: DataFrame) -> DataFrame:
         shaped.write.mode("overwrite").parquet(f"{out_dir}/shaped")
-        return spark.read.parquet(f"{out_dir}/shaped")
+        return spark.read.schema(shaped.schema).parquet(f"{out_dir}/shaped")
 
     table = pv.anonymize(raw, key, k=k, observe=obs, stage=stage)
     table.write.mode("overwrite").partitionBy("appt_year_month").parquet(f"{out_dir}/visits")
@@ -112,7 +112,7 @@ def anonymize_exports(spark: SparkSession, root: str, key: bytes | None = None,
     log.info("rows kept per step: %s", counts)
     spark.createDataFrame(counts, "step string, rows long").coalesce(1).write.mode("overwrite") \
         .parquet(f"{out_dir}/step_counts")
-    written = spark.read.parquet(f"{out_dir}/visits").select(*pv.ANONYMIZED_COLUMNS)
+    written = spark.read.schema(table.schema).parquet(f"{out_dir}/visits").select(*pv.ANONYMIZED_COLUMNS)
     pv.k_anonymity_report(written, k=k).write.mode("overwrite").parquet(f"{out_dir}/k_anonymity_report")
     store.write_csv(written, f"{out_dir}/visits_csv")
     return written
