@@ -271,7 +271,7 @@ def build_feature_store(spark: SparkSession, root: str, out_dir: str | None = No
     for side in ("train", "test"):
         s = st.feature_stats(written.filter(F.col("split") == side), fe.FEATURES, code).withColumn("split", F.lit(side))
         by_split = s if by_split is None else by_split.unionByName(s)
-    by_split.write.mode("overwrite").parquet(f"{out_dir}/feature_stats")
+    by_split.write.mode("errorifexists").parquet(f"{out_dir}/feature_stats")
     rate = (written.filter(F.col("split") == "train")
             .agg(F.avg((F.col("treatment_class") == code).cast("double"))).first()[0]) or 0.0
     if rate > 0.10:

@@ -103,17 +103,17 @@ def anonymize_exports(spark: SparkSession, root: str, key: bytes | None = None,
     obs = {n: Observation(n) for n in names}
 
     def stage(shaped: DataFrame) -> DataFrame:
-        shaped.write.mode("overwrite").parquet(f"{out_dir}/shaped")
+        shaped.write.mode("errorifexists").parquet(f"{out_dir}/shaped")
         return spark.read.schema(shaped.schema).parquet(f"{out_dir}/shaped")
 
     table = pv.anonymize(raw, key, k=k, observe=obs, stage=stage)
-    table.write.mode("overwrite").partitionBy("appt_year_month").parquet(f"{out_dir}/visits")
+    table.write.mode("errorifexists").partitionBy("appt_year_month").parquet(f"{out_dir}/visits")
     counts = [(n, int(obs[n].get.get("rows", 0))) for n in names]
     log.info("rows kept per step: %s", counts)
-    spark.createDataFrame(counts, "step string, rows long").coalesce(1).write.mode("overwrite") \
+    spark.createDataFrame(counts, "step string, rows long").coalesce(1).write.mode("errorifexists") \
         .parquet(f"{out_dir}/step_counts")
     written = spark.read.schema(table.schema).parquet(f"{out_dir}/visits").select(*pv.ANONYMIZED_COLUMNS)
-    pv.k_anonymity_report(written, k=k).write.mode("overwrite").parquet(f"{out_dir}/k_anonymity_report")
+    pv.k_anonymity_report(written, k=k).write.mode("errorifexists").parquet(f"{out_dir}/k_anonymity_report")
     store.write_csv(written, f"{out_dir}/visits_csv")
     return written
 
@@ -181,14 +181,23 @@ def rank_in_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_feature_store_v1(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Raw exports -> the 10-feature matrix with the older date split."""
-    raw = actual_and_scheduled(exports(spark, root))
-    stage1 = raw.filter(F.col("receipt_time").isNotNull() & F.col("check_in_time").isNotNull()
-                        & F.col("treatment").isNotNull() & F.col("actual_duration").between(10, 150))
+    """Raw exports -> the 10-feature matrix with the older date split.
+
+    Writes the train, validation and test splits under ``out_dir`` and the rows
+    each filter dropped (counted during that write) beside them.
+    """
+    out_dir = out_dir or run_dir(spark, "feature_store_v1")
+    obs = {n: Observation(n) for n in ("input", "complete", "actual_in_range", "scheduled_in_range")}
+    raw = actual_and_scheduled(exports(spark, root)).observe(obs["input"], F.count(F.lit(1)).alias("rows"))
+    complete = raw.filter(F.col("receipt_time").isNotNull() & F.col("check_in_time").isNotNull()
+                          & F.col("treatment").isNotNull()).observe(obs["complete"], F.count(F.lit(1)).alias("rows"))
+    stage1 = complete.filter(F.col("actual_duration").between(10, 150)).observe(
+        obs["actual_in_range"], F.count(F.lit(1)).alias("rows"))
     stage1 = stage1.withColumn("_checkin", tp.parse_wall_clock("check_in_time"))
     stage1 = pr.first_case_flag(stage1, "branch_id", "_checkin")
     stage1 = pr.group_median_feature(stage1, "branch_id", "actual_duration", "branch_median_duration")
-    kept = stage1.filter(F.col("scheduled_duration").between(5, 180))
+    kept = stage1.filter(F.col("scheduled_duration").between(5, 180)).observe(
+        obs["scheduled_in_range"], F.count(F.lit(1)).alias("rows"))
     kept = fe.complex_keyword_flag(kept)
     kept = fe.time_of_day_v1(kept)
     kept = (kept.withColumn("tooth_count", tx.comma_pieces("tooth_no", 1))
@@ -203,9 +212,14 @@ def build_feature_store_v1(spark: SparkSession, root: str, out_dir: str | None =
         "appointment_id", *ROW_KEY, "split", "treatment_count", "has_complex_treatment", "tooth_count",
         "time_of_day_enc", "is_first_case", "branch_median_duration", "scheduled_duration", "total_amount",
         "has_notes", "day_of_week", "duration_class")
-    if out_dir:
-        out.filter(F.col("split").isNotNull()).write.mode("overwrite").partitionBy("split").parquet(out_dir)
-    return out
+    out.write.mode("errorifexists").partitionBy("split").parquet(f"{out_dir}/matrix")
+    steps = ["input", "complete", "actual_in_range", "scheduled_in_range"]
+    counts = [int(obs[n].get.get("rows", 0)) for n in steps]
+    dropped = [(n, counts[i - 1] - counts[i]) for i, n in enumerate(steps) if i > 0]
+    log.info("rows dropped per filter: %s", dropped)
+    spark.createDataFrame(dropped, "filter string, rows_dropped long").coalesce(1).write.mode("errorifexists") \
+        .parquet(f"{out_dir}/dropped")
+    return spark.read.schema(out.schema).parquet(f"{out_dir}/matrix").select(*out.columns)
 
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) ------------

@@ -24,7 +24,8 @@ from chairtime.operators import splits as sp
 from chairtime.operators import training as tr
 from chairtime.operators.common import require_rows
 from chairtime.plans import feature_store as fs
-from chairtime.session import run_dir, shared_dir
+from chairtime.session import attempt_name, exists, run_dir, shared_dir
+from chairtime.sources import store
 from chairtime.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -46,28 +47,22 @@ def _fingerprint(spark: SparkSession, root: str, *parts) -> str:
     return h.hexdigest()[:16]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("text").load(path).limit(1).collect()
-        return True
-    except Exception:
-        return False
-
-
-def _stored(spark: SparkSession, path: str, build) -> DataFrame:
-    """Read the Parquet result at ``path``, computing and writing it first when
-    it is not there yet (results are keyed by an input fingerprint)."""
-    if not _exists(spark, f"{path}/_SUCCESS"):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _stored(spark: SparkSession, path: str, build, partition_by: str | None = None) -> DataFrame:
+    """The Parquet result stored under ``path`` (keyed by an input fingerprint),
+    computed and written into a new attempt folder when none is committed yet.
+    Nothing is ever deleted; concurrent or repeated attempts are resolved on read."""
+    if not exists(spark, f"{path}/attempt=*/_SUCCESS"):
+        w = build().write.mode("errorifexists")
+        if partition_by:
+            w = w.partitionBy(partition_by)
+        w.parquet(f"{path}/{attempt_name()}")
+    return store.first_attempt(spark.read.parquet(path))
 
 
 def matrices(spark: SparkSession, root: str) -> DataFrame:
     """Train and test feature matrices (written once per input fingerprint)."""
     path = f"{shared_dir(spark)}/feature_store/{_fingerprint(spark, root)}"
-    if not _exists(spark, f"{path}/_SUCCESS"):
-        fs.split_matrix(spark, root).write.mode("overwrite").partitionBy("split").parquet(path)
-    return spark.read.parquet(path)
+    return _stored(spark, path, lambda: fs.split_matrix(spark, root), partition_by="split")
 
 
 def train_matrix(spark, root):
@@ -80,15 +75,16 @@ def test_matrix(spark, root):
 
 def fitted_model(spark: SparkSession, root: str, features=fe.FEATURES,
                  params: tr.BoostParams = JOB_PARAMS) -> tuple[tr.BoostedSlotModel, str]:
-    path = f"{shared_dir(spark)}/models/{_fingerprint(spark, root, list(features), tr.params_json(params))}"
-    try:
-        return tr.BoostedSlotModel.load(spark, path), path
-    except Exception:
-        pass
-    train = train_matrix(spark, root)
-    weights = tr.balanced_weights(train, fe.LABEL)
-    model = tr.train_boosted(tr.with_weights(train, fe.LABEL, weights), list(features), fe.LABEL, params=params)
-    model.save(spark, path)
+    base = f"{shared_dir(spark)}/models/{_fingerprint(spark, root, list(features), tr.params_json(params))}"
+    if not exists(spark, f"{base}/attempt=*/meta/_SUCCESS"):
+        train = train_matrix(spark, root)
+        weights = tr.balanced_weights(train, fe.LABEL)
+        model = tr.train_boosted(tr.with_weights(train, fe.LABEL, weights), list(features), fe.LABEL,
+                                 params=params)
+        model.save(spark, f"{base}/{attempt_name()}")
+    metas = spark.read.text(f"{base}/attempt=*/meta").select(F.input_file_name().alias("f")).distinct()
+    first = sorted(r.f for r in metas.collect())[0]
+    path = first[: first.index("/meta/")]
     return tr.BoostedSlotModel.load(spark, path), path
 
 
@@ -109,7 +105,7 @@ def train_forest(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     cat = ("clinic_pseudo_id", "dentist_pseudo_id", "treatment")
     num = ("total_amount", "appt_day_of_week", "appt_hour_bucket", "tooth_count")
     model = tr.train_forest(labelled.filter(F.col("split") == "train"), cat, num, seed=seed)
-    model.write().overwrite().save(f"{run_dir(spark, 'forest')}/model")
+    model.write().save(f"{run_dir(spark, 'forest')}/model")
     out = tr.forest_predict(model, labelled.filter(F.col("split") == "holdout"), cat, num)
     return out.select(KEY, fe.LABEL, "predicted_slot", "probabilities")
 
@@ -179,20 +175,20 @@ def retrain_and_select(spark: SparkSession, root: str, baseline_f1: float = BASE
     """Train, rank, prune, gate and export the artifacts of the adopted model."""
     out_dir = out_dir or run_dir(spark, "retrain")
     cands = _candidates(spark, root, baseline_f1)
-    cands.write.mode("overwrite").parquet(f"{out_dir}/candidates")
+    cands.write.mode("errorifexists").parquet(f"{out_dir}/candidates")
     written = spark.read.parquet(f"{out_dir}/candidates")
     model, _, name = adopted_model(spark, root)
     model.save(spark, f"{out_dir}/model")
-    rank_features(spark, root).write.mode("overwrite").parquet(f"{out_dir}/feature_ranking")
+    rank_features(spark, root).write.mode("errorifexists").parquet(f"{out_dir}/feature_ranking")
     scored = _test_predictions(spark, root, model)
-    scored.select(KEY, fe.LABEL, "predicted_slot", "probabilities").write.mode("overwrite") \
+    scored.select(KEY, fe.LABEL, "predicted_slot", "probabilities").write.mode("errorifexists") \
         .parquet(f"{out_dir}/test_predictions")
-    ev.class_report(scored, fe.LABEL, "predicted_slot").write.mode("overwrite").parquet(f"{out_dir}/class_report")
+    ev.class_report(scored, fe.LABEL, "predicted_slot").write.mode("errorifexists").parquet(f"{out_dir}/class_report")
     adopted = written.filter("adopted").select(
         F.bround("macro_f1", 4).alias("macro_f1"), F.bround("mae", 2).alias("mae"))
-    adopted.write.mode("overwrite").json(f"{out_dir}/baseline")
-    train_matrix(spark, root).select(*model.features).write.mode("overwrite").parquet(f"{out_dir}/drift_reference")
-    smoke_cases(spark, root).write.mode("overwrite").json(f"{out_dir}/smoke_cases")
+    adopted.write.mode("errorifexists").json(f"{out_dir}/baseline")
+    train_matrix(spark, root).select(*model.features).write.mode("errorifexists").parquet(f"{out_dir}/drift_reference")
+    smoke_cases(spark, root).write.mode("errorifexists").json(f"{out_dir}/smoke_cases")
     log.info("adopted %s", name)
     return written
 

@@ -157,10 +157,11 @@ def snapshot_of(spark: SparkSession, root: str, log: DataFrame, outcomes: DataFr
 def refresh_monitoring(spark: SparkSession, root: str, baselines: dict | None = None,
                        out_path: str | None = None) -> DataFrame:
     """The whole monitoring snapshot as (metric, label, value) rows; with
-    ``out_path`` it is also written there with its computation time."""
+    ``out_path`` it is also appended there with its computation time (the
+    current snapshot is the one with the latest ``as_of``)."""
     snap = snapshot_of(spark, root, prediction_log(spark, root), outcome_events(spark, root), baselines)
     if out_path:
-        snap.withColumn("as_of", F.current_timestamp()).write.mode("overwrite").parquet(out_path)
+        snap.withColumn("as_of", F.current_timestamp()).write.mode("append").parquet(out_path)
     return snap
 
 

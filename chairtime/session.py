@@ -55,7 +55,25 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def attempt_name() -> str:
+    """A fresh ``attempt=<id>`` folder name; results are written append-only into
+    new attempt folders and one committed attempt is chosen on read."""
+    return f"attempt={uuid.uuid4().hex[:12]}"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of one job."""
     path = os.path.join(shared_dir(spark), "runs", job, uuid.uuid4().hex[:12])
     return path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists (local paths by the file system, others by a read)."""
+    if "://" not in path or path.startswith("file:"):
+        import glob
+        return bool(glob.glob(path.removeprefix("file:")))
+    try:
+        spark.read.format("text").load(path).limit(1).collect()
+        return True
+    except Exception:
+        return False

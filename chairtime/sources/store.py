@@ -11,7 +11,7 @@ from chairtime.operators.common import EmptyInputError
 
 
 def write_matrix(df: DataFrame, path: str, partition_by: str | None = "split") -> None:
-    w = df.write.mode("overwrite")
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
@@ -30,7 +30,7 @@ def write_lookup(df: DataFrame, key: str, path: str) -> None:
     others = [c for c in df.columns if c != key]
     out = df.select(F.to_json(F.create_map(F.col(key), F.struct(*others)),
                               {"ignoreNullFields": "false"}).alias("value"))
-    out.write.mode("overwrite").text(path)
+    out.write.mode("errorifexists").text(path)
 
 
 def read_lookup(spark: SparkSession, path: str, key: str, value_schema: T.StructType) -> DataFrame:
@@ -47,7 +47,7 @@ def lookup_schema(df: DataFrame, key: str) -> T.StructType:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def read_csv_exports(spark: SparkSession, paths: list[str], schema) -> DataFrame:
@@ -78,3 +78,10 @@ def read_csv_exports(spark: SparkSession, paths: list[str], schema) -> DataFrame
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def first_attempt(df: DataFrame) -> DataFrame:
+    """Rows of one committed attempt (the smallest attempt id) of data written
+    into ``attempt=<id>`` folders; the attempt column is dropped."""
+    chosen = df.agg(F.min("attempt")).scalar()
+    return df.filter(F.col("attempt") == chosen).drop("attempt")

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from chairtime.operators import scoring as sc
 from chairtime.plans import feature_store as fs
 from chairtime.plans import models as md
-from chairtime.session import run_dir
+from chairtime.session import attempt_name, run_dir
 from chairtime.streaming.common import BATCH_COL, read_batches, run, stream_table, write_batch
 
 LOG_SCHEMA = T.StructType([
@@ -38,8 +38,9 @@ def start(spark: SparkSession, root: str, out_dir: str, service: bool = False):
     """
     model, _, name = md.adopted_model(spark, root)
     doctor, clinic = fs.train_profiles(spark, root)
-    doctor.write.mode("overwrite").parquet(f"{out_dir}/static/doctor")
-    clinic.write.mode("overwrite").parquet(f"{out_dir}/static/clinic")
+    static = f"{out_dir}/static/{attempt_name()}"
+    doctor.write.mode("errorifexists").parquet(f"{static}/doctor")
+    clinic.write.mode("errorifexists").parquet(f"{static}/clinic")
     log_path, quarantine = f"{out_dir}/prediction_log", f"{out_dir}/quarantine"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -51,8 +52,8 @@ def start(spark: SparkSession, root: str, out_dir: str, service: bool = False):
         seen = earlier.groupBy("request_id").agg(F.min("request_ts").alias("_seen"))
         fresh = (rows.join(seen, "request_id", "left")
                  .filter(F.col("_seen").isNull() | (F.col("received_at") < F.col("_seen"))).drop("_seen"))
-        d = spark.read.parquet(f"{out_dir}/static/doctor")
-        c = spark.read.parquet(f"{out_dir}/static/clinic")
+        d = spark.read.parquet(f"{static}/doctor")
+        c = spark.read.parquet(f"{static}/clinic")
         scored = md.score_rows(fresh, d, c, fs.aliases(spark, root), model, name)
         write_batch(scored, log_path, batch_id)
 
