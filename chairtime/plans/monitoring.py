@@ -3,6 +3,8 @@ input completeness, the monitoring snapshot, history, alerts and promotion."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from chairtime.operators import stats as st
 from chairtime.plans import feature_store as fs
 from chairtime.plans import models as md
 from chairtime.plans import verdict_rules as vr
+from chairtime.session import run_dir, shared_dir
 from chairtime.sources.tables import read_table
 
 BASELINES = {"macro_f1_baseline": 0.4059, "underestimation_rate_baseline": 0.0961}
@@ -160,9 +163,11 @@ def refresh_monitoring(spark: SparkSession, root: str, baselines: dict | None =
     ``out_path`` it is also appended there with its computation time (the
     current snapshot is the one with the latest ``as_of``)."""
     snap = snapshot_of(spark, root, prediction_log(spark, root), outcome_events(spark, root), baselines)
-    if out_path:
-        snap.withColumn("as_of", F.current_timestamp()).write.mode("append").parquet(out_path)
-    return snap
+    out_path = out_path or f"{shared_dir(spark)}/monitoring/snapshots"
+    as_of = datetime.now(timezone.utc)
+    snap.withColumn("as_of", F.lit(as_of)).write.mode("append").parquet(out_path)
+    written = spark.read.schema(snap.schema.add("as_of", "timestamp")).parquet(out_path)
+    return written.filter(F.col("as_of") == F.lit(as_of)).drop("as_of")
 
 
 def alert_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -186,16 +191,34 @@ def metric_history(spark: SparkSession, root: str) -> DataFrame:
     return mo.metric_history(prediction_log(spark, root), outcome_events(spark, root))
 
 
+class GateFailed(RuntimeError):
+    """The candidate's live macro F1 fell too far below the recorded baseline."""
+
+
 def regression_gate(spark: SparkSession, root: str, version: str = CHALLENGER,
-                    baseline_f1: float = 0.4059) -> DataFrame:
+                    baseline_f1: float = 0.4059, require_pass: bool = False) -> DataFrame:
+    """The gate row for ``version``; with ``require_pass`` the run fails when the
+    gate does not pass (as a retrain pipeline step would)."""
     metrics = ev.slot_metrics(labelled_slots(spark, root), "actual_slot", "predicted_slot", by=("model_version",))
-    return ev.regression_gate(metrics, version, baseline_f1)
+    gate = ev.regression_gate(metrics, version, baseline_f1)
+    if require_pass:
+        row = gate.first()
+        if not row.passed:
+            raise GateFailed(f"{version}: macro F1 {row.macro_f1:.4f} is more than 0.05 below {baseline_f1}")
+    return gate
 
 
 def select_champion(spark: SparkSession, root: str, champion: str = CHAMPION,
-                    challenger: str = CHALLENGER) -> DataFrame:
+                    challenger: str = CHALLENGER, out_dir: str | None = None) -> DataFrame:
+    """Champion/challenger comparison on labelled log rows; the comparison and
+    decision are written as a record with both version names and the time."""
     metrics = ev.slot_metrics(labelled_slots(spark, root), "actual_slot", "predicted_slot", by=("model_version",))
-    return ev.champion_challenger(metrics, champion, challenger)
+    decision = ev.champion_challenger(metrics, champion, challenger)
+    out_dir = out_dir or run_dir(spark, "select_champion")
+    (decision.withColumn("champion", F.lit(champion)).withColumn("challenger", F.lit(challenger))
+     .withColumn("decided_at", F.current_timestamp())
+     .write.mode("errorifexists").json(f"{out_dir}/decision"))
+    return spark.read.schema(decision.schema).json(f"{out_dir}/decision").select(*decision.columns)
 
 
 def output_drift(spark: SparkSession, root: str, flag_pp: float = 8.0) -> DataFrame:
