@@ -289,3 +289,61 @@ def test_feature_drift(spark, root):
         assert row.method == method, f
         assert abs(row.psi - want) < 1e-6 * max(1, abs(want)), (f, row.psi, want)
         assert (row.ref_rows, row.live_rows) == (len(r), len(lv))
+
+
+def test_anonymize_exports(spark, root):
+    key = bytes(range(32))  # made-up test key
+    ex = table(root, "appointment_exports").sort_values(["export_file", "export_row"])
+    latest = ex.groupby("appointment_id", dropna=False).tail(1)
+
+    def pseud(prefix, v):
+        import hashlib
+        import hmac
+        if v is None or v == "":
+            return None
+        return prefix + hmac.new(key, v.encode(), hashlib.sha256).hexdigest()[:16]
+
+    def parse(s):
+        if s is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", s):
+            return None
+        try:
+            return datetime.strptime(s, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return None
+
+    def licence(s):
+        if s is None:
+            return None
+        v = s.strip().upper().replace("ท.", "").replace("ท", "").lstrip("0")
+        return v or "0"
+
+    def minutes(a, b):
+        return None if a is None or b is None else math.floor((b - a).total_seconds() / 60)
+
+    rows = []
+    for r in latest.itertuples():
+        start = parse(r.appointment_start)
+        times = {c: parse(getattr(r, c)) for c in ("appointment_end", "check_in_time", "treatment_record_time",
+                                                     "receipt_time")}
+        clinic = None if r.clinic_name is None else " ".join(r.clinic_name.lower().split())
+        rows.append(dict(
+            clinic_pseudo_id=pseud("C_", clinic), dentist_pseudo_id=pseud("D_", licence(r.license_no)),
+            appointment_pseudo_id=pseud("A_", r.appointment_id), treatment=r.treatment, tooth_no=r.tooth_no,
+            surfaces=r.surfaces, total_amount=r.total_amount, has_notes=int(r.notes is not None),
+            appt_year_month=start.strftime("%Y-%m") if start else None,
+            appt_day_of_week=start.weekday() if start else None,
+            appt_hour_bucket=start.hour // 4 * 4 if start else None,
+            scheduled_duration_min=minutes(start, times["appointment_end"]),
+            checkin_delay_min=minutes(start, times["check_in_time"]),
+            tx_record_offset_min=minutes(start, times["treatment_record_time"]),
+            receipt_offset_min=minutes(start, times["receipt_time"]),
+            checked_in=int(times["check_in_time"] is not None),
+            treatment_recorded=int(times["treatment_record_time"] is not None),
+            receipt_issued=int(times["receipt_time"] is not None)))
+    want = pd.DataFrame(rows)
+    want = want[want.dentist_pseudo_id.notna()]
+    qi = ["clinic_pseudo_id", "appt_year_month", "appt_day_of_week", "appt_hour_bucket"]
+    group = want[qi].astype(str).agg("|".join, axis=1)
+    want = want[group.map(group.value_counts()).to_numpy() >= 5]
+    got = ig.anonymize_exports(spark, root, key=key).toPandas()
+    assert_same(got, want, list(want.columns))
