@@ -31,9 +31,9 @@ from chairtime.sources.tables import read_table, table_path
 log = logging.getLogger(__name__)
 KEY = fs.KEY
 
-# Settings used by the registered jobs. Spark fits one binary booster per slot,
-# one tree per round, so the reference's 300 rounds at rate 0.05 are replaced
-# by fewer, larger steps; pass BoostParams() for the reference settings.
+# Settings used by the registered jobs. Spark fits one binary booster per slot
+# and runs jobs for every round, so the jobs take fewer, larger steps than the
+# BoostParams() defaults (300 rounds at rate 0.05); pass BoostParams() for those.
 JOB_PARAMS = tr.BoostParams(rounds=20, depth=5, learning_rate=0.3, seed=42)
 BASELINE_F1 = 0.4059
 PRUNE_TOLERANCE = 0.01

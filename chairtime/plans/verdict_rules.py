@@ -35,7 +35,6 @@ def retrain_verdict(validated: DataFrame, long_under: DataFrame, metrics: DataFr
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    out = out.cache()
     total = out.agg(F.count_if("fired").cast("double").alias("value"),
                     F.bool_or("fired").alias("fired")).select(
         F.lit("retrain").alias("signal"), F.lit("decision").alias("priority"), "value", "fired")

@@ -1,4 +1,4 @@
-"""Fitted models have no exact answer: check their contracts instead (valid
+"""Fitted models have no exact answer: check what they must satisfy instead (valid
 probabilities, better than the majority class, stable under save and load),
 and check importance and ranking invariants."""
 
