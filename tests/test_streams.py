@@ -60,3 +60,27 @@ def test_monitoring_stream_equals_batch(spark, data_dir):
     sm.start(spark, root, out)
     again = sm.latest_snapshot(spark, root, out).toPandas()
     assert_same(again, batch, ["metric", "label", "value"])
+
+
+def test_score_stream_equals_batch_after_restart(spark, data_dir):
+    from chairtime.plans import models as md
+    from chairtime.streaming import scoring as ss
+    root = f"{data_dir}/sf0.01"
+    src = tempfile.mkdtemp(prefix="chairtime-src-")
+    for name in ("visit_records", "treatment_aliases"):
+        os.symlink(f"{root}/{name}.parquet", f"{src}/{name}.parquet")
+    req = spark.read.schema(SCHEMAS["predict_requests"]).parquet(f"{root}/predict_requests.parquet")
+    rows = req.orderBy("request_id", "received_at").collect()
+    half = len(rows) // 2
+    target = f"{src}/predict_requests.parquet"
+    spark.createDataFrame(rows[:half], SCHEMAS["predict_requests"]).write.parquet(target)
+    out = tempfile.mkdtemp(prefix="chairtime-out-")
+    ss.start(spark, src, out)
+    # later files: the rest, plus copies of early requests delivered again
+    spark.createDataFrame(rows[half:] + rows[:20], SCHEMAS["predict_requests"]).write.mode("append").parquet(target)
+    ss.start(spark, src, out)
+    streamed = ss.resolved_log(spark, f"{out}/prediction_log")
+    batch = md.score_requests(spark, root)
+    cols = ["request_id", "request_ts", "predicted_slot", "confidence", "time_of_day", "tooth_count",
+            "features_json", "model_version"]
+    assert_same(streamed.select(*cols).toPandas(), batch.select(*cols).toPandas(), cols)
