@@ -116,8 +116,10 @@ def tree_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def permutation_importance(spark: SparkSession, root: str, repeats: int = 10) -> DataFrame:
-    model, _ = fitted_model(spark, root)
-    return tr.permutation_importance(model, test_matrix(spark, root), KEY, fe.LABEL, repeats=repeats)
+    model, path = fitted_model(spark, root)
+    usage = tr.tree_importance(spark, path, model).filter(F.col("weight_share") == 0).select("feature").collect()
+    return tr.permutation_importance(model, test_matrix(spark, root), KEY, fe.LABEL, repeats=repeats,
+                                     unused=[r.feature for r in usage])
 
 
 def rank_features(spark: SparkSession, root: str) -> DataFrame:
@@ -180,9 +182,9 @@ def retrain_and_select(spark: SparkSession, root: str, baseline_f1: float = BASE
     model, _, name = adopted_model(spark, root)
     model.save(spark, f"{out_dir}/model")
     rank_features(spark, root).write.mode("errorifexists").parquet(f"{out_dir}/feature_ranking")
-    scored = _test_predictions(spark, root, model)
-    scored.select(KEY, fe.LABEL, "predicted_slot", "probabilities").write.mode("errorifexists") \
-        .parquet(f"{out_dir}/test_predictions")
+    _test_predictions(spark, root, model).select(KEY, fe.LABEL, "predicted_slot", "probabilities") \
+        .write.mode("errorifexists").parquet(f"{out_dir}/test_predictions")
+    scored = spark.read.parquet(f"{out_dir}/test_predictions")
     ev.class_report(scored, fe.LABEL, "predicted_slot").write.mode("errorifexists").parquet(f"{out_dir}/class_report")
     adopted = written.filter("adopted").select(
         F.bround("macro_f1", 4).alias("macro_f1"), F.bround("mae", 2).alias("mae"))
