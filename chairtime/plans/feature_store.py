@@ -89,8 +89,7 @@ def canonicalize_treatments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unknown_treatment_rate(spark: SparkSession, root: str) -> DataFrame:
-    out = tm.unknown_rate(tm.canonicalize(visits(spark, root), aliases(spark, root)))
-    return out
+    return tm.unknown_rate(tm.canonicalize(visits(spark, root), aliases(spark, root)))
 
 
 # ---- row features -------------------------------------------------------------

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chairtime.plans import monitoring as mo
 from chairtime.session import run_dir
@@ -13,7 +14,7 @@ from chairtime.streaming.common import BATCH_COL, read_batches, run, stream_tabl
 
 
 def received_log(spark: SparkSession, path: str) -> DataFrame:
-    rows = read_batches(spark, path, PREDICTION_LOG.__class__(PREDICTION_LOG.fields[:]))
+    rows = read_batches(spark, path, T.StructType(list(PREDICTION_LOG.fields)))
     return rows.drop(BATCH_COL).dropDuplicates(["id"])
 
 

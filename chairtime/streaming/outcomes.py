@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chairtime.operators import scoring as sc
 from chairtime.plans import monitoring as mo
@@ -15,7 +16,7 @@ from chairtime.streaming.common import BATCH_COL, read_batches, run, stream_tabl
 def received_outcomes(spark: SparkSession, path: str) -> DataFrame:
     """Every outcome ever received, once per arrival_seq (replays and resends
     of the same report collapse)."""
-    rows = read_batches(spark, path, OUTCOME_EVENTS.__class__(OUTCOME_EVENTS.fields[:]))
+    rows = read_batches(spark, path, T.StructType(list(OUTCOME_EVENTS.fields)))
     return rows.drop(BATCH_COL).dropDuplicates(["arrival_seq"])
 
 

@@ -23,7 +23,7 @@ LOG_SCHEMA = T.StructType([
 
 def resolved_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The log as one row per request id: the earliest delivery's row."""
-    rows = read_batches(spark, log_path, T.StructType(LOG_SCHEMA.fields[:]))
+    rows = read_batches(spark, log_path, T.StructType(list(LOG_SCHEMA.fields)))
     latest = rows.groupBy("request_id").agg(F.min_by(F.struct(*LOG_SCHEMA.fieldNames()), "request_ts").alias("_r"))
     return latest.select("_r.*")
 
@@ -48,7 +48,7 @@ def start(spark: SparkSession, root: str, out_dir: str, service: bool = False):
         write_batch(validated.filter(~F.col("valid")).select("request_id", "received_at", "body", "reason"),
                     quarantine, batch_id)
         rows = sc.requests_to_rows(validated)
-        earlier = read_batches(spark, log_path, T.StructType(LOG_SCHEMA.fields[:]), before=batch_id)
+        earlier = read_batches(spark, log_path, T.StructType(list(LOG_SCHEMA.fields)), before=batch_id)
         seen = earlier.groupBy("request_id").agg(F.min("request_ts").alias("_seen"))
         fresh = (rows.join(seen, "request_id", "left")
                  .filter(F.col("_seen").isNull() | (F.col("received_at") < F.col("_seen"))).drop("_seen"))
