@@ -52,14 +52,23 @@ def test_alert_stream_equals_batch(spark, data_dir):
 
 def test_monitoring_stream_equals_batch(spark, data_dir):
     root = f"{data_dir}/sf0.01"
+    src = tempfile.mkdtemp(prefix="chairtime-src-")
+    for name in ("visit_records", "treatment_aliases", "outcome_events"):
+        os.symlink(f"{root}/{name}.parquet", f"{src}/{name}.parquet")
+    log = spark.read.schema(SCHEMAS["prediction_log"]).parquet(f"{root}/prediction_log.parquet")
+    rows = log.orderBy("id").collect()
+    half = len(rows) // 2
+    target = f"{src}/prediction_log.parquet"
+    spark.createDataFrame(rows[:half], SCHEMAS["prediction_log"]).write.parquet(target)
     out = tempfile.mkdtemp(prefix="chairtime-out-")
-    streamed = sm.stream_monitoring(spark, root, out).toPandas()
+    sm.start(spark, src, out)
+    spark.createDataFrame(rows[half:], SCHEMAS["prediction_log"]).write.mode("append").parquet(target)
+    sm.start(spark, src, out)
     batch = mo.refresh_monitoring(spark, root).toPandas()
-    assert_same(streamed, batch, ["metric", "label", "value"])
+    assert_same(sm.latest_snapshot(spark, src, out).toPandas(), batch, ["metric", "label", "value"])
     # a restart with nothing new must not double count
-    sm.start(spark, root, out)
-    again = sm.latest_snapshot(spark, root, out).toPandas()
-    assert_same(again, batch, ["metric", "label", "value"])
+    sm.start(spark, src, out)
+    assert_same(sm.latest_snapshot(spark, src, out).toPandas(), batch, ["metric", "label", "value"])
 
 
 def test_score_stream_equals_batch_after_restart(spark, data_dir):
