@@ -283,3 +283,31 @@ def test_stratified_holdout_exact_and_stable(spark):
     n15 = sum(1 for k, s in a.items() if s == "holdout" and int(k[1:]) % 3)
     n30 = sum(1 for k, s in a.items() if s == "holdout" and not int(k[1:]) % 3)
     assert (n15, n30) == (round(0.2 * 68 + 1e-9), int(0.2 * 35 + 0.5))
+
+
+def test_alert_runs_across_hours_match_state_machine(spark):
+    rng = random.Random(11)
+    t0 = datetime(2025, 5, 1, 0, 50)
+    rows, t = [], t0
+    for _ in range(900):
+        t += timedelta(seconds=rng.choice([15, 15, 15, 30, 600]))  # gaps and missed scrapes
+        value = 0.5 if rng.random() < 0.7 else 0.01
+        rows.append((t, "i1", "input_missing_rate", None, value))
+    df = spark.createDataFrame(rows, "sampled_at timestamp, instance string, metric string, label string, value double")
+    expected, run = [], None
+    for ts, *_, value in rows:
+        if value > 0.10:
+            if run is None:
+                run = [ts, None, None, 0]
+            run[3] += 1
+            if run[1] is None and (ts - run[0]).total_seconds() >= 60:
+                run[1] = ts
+        elif run is not None:
+            run[2] = ts
+            expected.append(tuple(run))
+            run = None
+    if run is not None:
+        expected.append(tuple(run))
+    got = sorted((r.started_at, r.fired_at, r.ended_at, r.samples) for r in alerts.alert_episodes(df).collect())
+    assert got == sorted(expected)
+    assert len({e[0].hour for e in expected}) > 3
