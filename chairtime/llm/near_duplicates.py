@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +25,8 @@ SLOTS = BANDS * BAND_ROWS
 # With 160 slots an estimate is off by 0.032 (one standard deviation) at similarity
 # 0.8; candidates are dropped unread only when five deviations below the threshold.
 MARGIN = 0.16
-GROUP_ROWS = 1024
+# Bounds of what is compared in one piece: rows, and shingles of all its texts.
+BLOCK_ROWS, BLOCK_SHINGLES = 1024, 1 << 20
 
 
 def _permutations() -> np.ndarray:
@@ -105,8 +105,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = signed.filter("n_shingles > 0 and id is not null")
     classes = sets.groupBy("print").agg(F.min("id").alias("class")).checkpoint()
     first = sets.join(classes.select(F.col("class").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    banded = first.select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1").checkpoint()
+    banded = first.select("id", "n_shingles", F.explode("bands").alias("band"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    shared = banded.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n"), blocks.alias("blocks")).filter("n > 1").checkpoint()
     members = banded.join(shared, "band").checkpoint()
 
     docs.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).write.parquet(f"{folder}/candidates")
@@ -116,12 +117,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # What the first member of a band has not joined is compared across groups.
     grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", "hub", "n", F.coalesce("component", "id").alias("component"))
-    split = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    rest = grouped.join(split.select("band").checkpoint(), "band").join(first.select("id", "slots"), "id")
-    more = _likely_pairs(rest, percent).join(links, ["hub", "id"], "left_anti").distinct().checkpoint()
+        "band", "id", "blocks", F.coalesce("component", "id").alias("component"))
+    split = grouped.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    rest = grouped.join(split.select("band").checkpoint(), "band").join(first.select("id", "slots").join(texts, "id"), "id")
+    more = _links_across(rest, size, percent).checkpoint()
     if not more.isEmpty():
-        groups = components(links.union(confirmed(texts, more, size, percent)), "hub", "id")
+        groups = components(links.union(more), "hub", "id")
 
     joined = classes.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
         "print", F.coalesce("component", "class").alias("component")).checkpoint()
@@ -130,30 +131,66 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return out.select(F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _likely_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(hub, id)`` of one band but different groups whose signatures come near
-    the threshold. A large band is compared in blocks of ``GROUP_ROWS`` by as many rows."""
+def _links_across(members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``(hub, id)`` between texts of one band but different groups.
+
+    Signatures tell which pairs come near the threshold, and those are compared on their
+    full sets at once, so pairs without a link leave no row. A large band is compared in
+    blocks, each part with each other."""
     least = (percent / 100 - MARGIN) * SLOTS
+    keys = ["band", "low", "high"]
+
+    def links(rows: pa.RecordBatch) -> pa.RecordBatch:
+        sets = [shingles[a:b] for ends, shingles in shingle_sets(rows.column("text"), size)
+                for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        slots = np.frombuffer(b"".join(rows.column("slots").to_pylist()), np.uint8).reshape(-1, SLOTS)
+        groups, parts = rows.column("component").to_numpy(), rows.column("part").to_numpy()
+        crossing = rows.column("low").to_numpy() != rows.column("high").to_numpy()
+        starts = _starts(rows, keys)
+        found: list[tuple[int, int]] = []
+        for start, end in zip(starts, [*starts[1:], len(rows)], strict=True):
+            for k in range(start, end - 1):
+                near = (slots[k + 1:end] == slots[k]).sum(axis=1) >= least
+                near &= (groups[k + 1:end] != groups[k]) & ((parts[k + 1:end] != parts[k]) | ~crossing[k])
+                found += [(k, other) for other in np.flatnonzero(near) + k + 1 if _similar(sets[k], sets[other], percent)]
+        hubs, ids = (rows.column("id").take(pa.array([f[side] for f in found], pa.int64())) for side in (0, 1))
+        return pa.RecordBatch.from_arrays([hubs, ids], ["hub", "id"])
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("id")
-        slots = np.frombuffer(b"".join(rows["slots"]), np.uint8).reshape(-1, SLOTS)
-        ids, groups, parts = (rows[c].to_numpy() for c in ("id", "component", "part"))
-        crossing = rows["low"].iloc[0] != rows["high"].iloc[0]
-        found = []
-        for k in range(len(rows) - 1):
-            other = np.flatnonzero((groups[k + 1:] != groups[k]) & ((parts[k + 1:] != parts[k]) | (not crossing))) + k + 1
-            other = other[(slots[other] == slots[k]).sum(axis=1) >= least]
-            found.append(pd.DataFrame({"hub": ids[k], "id": ids[other]}))
-        return pd.concat([pd.DataFrame({"hub": ids[:0], "id": ids[:0]}), *found])
-
-    blocks = F.ceil(F.col("n") / GROUP_ROWS).cast("int")
-    parted = members.withColumn("part", F.pmod(F.hash("id"), blocks)).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            held = batch if held is None else pa.concat_batches([held, batch])
+            cut = int(_starts(held, keys)[-1]) if len(held) else 0  # the last group may go on
+            if cut:
+                yield links(held.slice(0, cut))
+                held = held.slice(cut)
+        if held is not None and len(held):
+            yield links(held)
+
+    parted = members.withColumn("part", F.pmod(F.hash("id"), F.col("blocks"))).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     kind = members.schema["id"].dataType.simpleString()
     return (parted.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-            .select("band", "low", "high", "part", "id", "component", "slots")
-            .groupBy("band", "low", "high").applyInPandas(compare, f"hub {kind}, id {kind}"))
+            .select(*keys, "part", "id", "component", "slots", "text")
+            .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, f"hub {kind}, id {kind}"))
+
+
+def _starts(rows: pa.RecordBatch, keys: list[str]) -> np.ndarray:
+    """Numbers of the rows whose ``keys`` differ from those of the row before."""
+    fresh = np.zeros(len(rows), bool)
+    fresh[:1] = True
+    for key in keys:
+        column = rows.column(key).to_numpy()
+        fresh[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(fresh)
+
+
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share ``percent`` of all their members."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b), 1):
+        return False
+    both = int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum())
+    return 100 * both >= percent * (len(a) + len(b) - both)
 
 
 def confirmed(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -177,9 +214,7 @@ def confirmed(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> Da
                     if hubs[row] == ids[row]:  # sorted first within its part
                         at, own = (hubs[row], parts[row]), shingles[a:b].copy()
                     elif at == (hubs[row], parts[row]):
-                        spot = np.searchsorted(own, shingles[a:b])
-                        both = int((own[np.minimum(spot, len(own) - 1)] == shingles[a:b]).sum())
-                        if 100 * both >= percent * (len(own) + int(b - a) - both):
+                        if _similar(own, shingles[a:b], percent):
                             out.append(row)
                     row += 1
             yield batch.select(["hub", "id"]).take(pa.array(out, pa.int64()))
