@@ -18,11 +18,16 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+# Texts are cut into words where no piece of the model can reach across: before a mark
+# for a space, and if the model allows it also after a letter or digit before a sign.
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+SHORT_WORDS = re.compile(rf"{SPACE}*(?:_|[^\w{SPACE}])*[^\W_]+|{SPACE}*(?:_|[^\w{SPACE}])+|{SPACE}+")
+CROSSING = re.compile(r"[^\W_][\W_]")
 CHUNK_CHARS = 600_000
 LONG_WORD = 48
 NO_RANK = np.int64(1) << 40
@@ -48,6 +53,7 @@ class PieceTable:
         self.single = {names[i]: i for i in plain if len(names[i]) == 1}
         longer = [i for i in plain if len(names[i]) > 1]
         self.width = max(map(len, (names[i] for i in longer)), default=1)
+        self.words = WORDS if any(CROSSING.search(names[i]) for i in longer) else SHORT_WORDS
         self.ids = np.array(longer, np.int64)
         self.lengths = np.array([len(names[i]) for i in longer], np.int64)
         self.columns = -(-self.width // 3)
@@ -176,7 +182,7 @@ class PieceTable:
     def encode(self, texts: Iterable[str | None]) -> pa.ListArray:
         """Ids of each text: spaces become marks and one is put in front."""
         seen: defaultdict[str, int] = defaultdict(count().__next__)
-        rows = [np.fromiter(map(seen.__getitem__, WORDS.findall(SPACE + t.replace(" ", SPACE))), np.int32) if t else
+        rows = [np.fromiter(map(seen.__getitem__, self.words.findall(SPACE + t.replace(" ", SPACE))), np.int32) if t else
                 np.zeros(0, np.int32) for t in texts]
         parts, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         words, chunk, chars = iter(seen), [], 0
@@ -201,8 +207,20 @@ class PieceTable:
             out.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids[at], pa.int32())))
         return pa.concat_arrays(out)
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join([self.bytes[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids, without the space that encoding put in front."""
+        ids = ids.fill_null([]) if ids.null_count else ids
+        sizes = np.array([len(b) for b in self.bytes])
+        starts, content = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(self.bytes), np.uint8)
+        bounds, out = ids.offsets.to_numpy(), []
+        for k in range(0, len(ids), 512):
+            at = bounds[k:k + 513]
+            row = ids.values[at[0]:at[-1]].to_numpy()
+            ends = np.append(0, np.cumsum(sizes[row]))
+            spelt = content[np.arange(ends[-1]) + np.repeat(starts[row] - ends[:-1], sizes[row])].tobytes()
+            cuts = ends[at - at[0]].tolist()
+            out += [spelt[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        return pa.array(out, pa.string())
 
 
 def encode_pieces(text: Column, model: bytes) -> Column:
@@ -222,6 +240,6 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = PieceTable(model)
         for column in columns:
-            yield pa.array([None if row.as_py() is None else table.decode(row.as_py()) for row in column], pa.string())
+            yield pc.if_else(column.is_null(), None, table.decode(column))
 
     return decoded(ids)
