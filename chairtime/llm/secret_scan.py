@@ -74,8 +74,8 @@ def scan_secrets(docs: DataFrame, ledger: str, text_col: str = "text") -> DataFr
     spark = docs.sparkSession
     docs = docs.drop("blob", "secrets").withColumn("blob", F.sha2(F.coalesce(text_col, F.lit("")), 256))
     known = read_ledger(spark, ledger).select("blob")
-    new = (docs.select("blob", F.col(text_col).alias("text")).join(known, "blob", "left_anti")
-           .groupBy("blob").agg(F.first("text").alias("text")))
+    # Copies meet within each task first, so one content never fills a task.
+    new = docs.groupBy("blob").agg(F.first(text_col).alias("text")).join(known, "blob", "left_anti")
     new.select("blob", scanned(F.col("text")).alias("spans")).write.parquet(f"{ledger}/rules={VERSION}/{attempt_name()}")
     # Two runs at a time may both have scanned a content; it still counts once.
     found = read_ledger(spark, ledger).filter(F.size("spans") > 0).dropDuplicates(["blob"]).withColumnRenamed("spans", "secrets")

@@ -81,7 +81,7 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.n
         counts = np.diff(ends)
         rows = np.repeat(np.arange(len(counts)), counts)
         grams = np.zeros(len(words), np.uint64)
-        for k in range(size):
+        for k in range(min(size, len(words))):
             # words past the end of a short text count as absent
             inside = np.arange(len(words)) + k < ends[1:][rows]
             grams[:len(words) - k] += np.where(inside[:len(words) - k], words[k:] * keys[k], np.uint64(0))
