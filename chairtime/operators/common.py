@@ -1,9 +1,10 @@
-"""Small helpers shared by operators: bounded broadcasts, dense ordering, errors."""
+"""Small helpers shared by operators: dense ordering, keys for joins, errors."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class EmptyInputError(ValueError):
@@ -16,18 +17,6 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     return df
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast a lookup table after proving its size; fail loudly otherwise.
-
-    Only used for fixed dictionaries (treatment aliases, class codes, rule tables)
-    whose size does not grow with the data.
-    """
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"{what} has {n} rows, more than the {max_rows} allowed for a broadcast")
-    return F.broadcast(df)
-
-
 def dense_order_index(df: DataFrame, group_col: str, order_col: str, name: str,
                       bucket_bits: int = 16, tie_cols=(), restart_per_group: bool = False) -> DataFrame:
     """Add ``name`` = 1-based position of each row in (group_col, order_col,
@@ -56,6 +45,16 @@ def dense_order_index(df: DataFrame, group_col: str, order_col: str, name: str,
             .drop("_bucket", "_local", "_offset", "_size_group", "_size_bucket"))
 
 
+def spread_key(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Add ``name`` = ``key``, or for a null key a deterministic per-row value that
+    matches no other value. Rows without a key (about half the visits have no dentist)
+    then spread over the shuffle instead of all hashing to one partition."""
+    hashable = [f.name for f in df.schema.fields
+                if not isinstance(f.dataType, (T.MapType, T.VariantType, T.BinaryType))]
+    filler = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in hashable]).cast("string"))
+    return df.withColumn(name, F.coalesce(F.col(key), filler))
+
+
 def same_value_set(c) -> F.Column:
     """Aggregate: true when all values of ``c`` in the group are equal, null and
     NaN each counting as a value of their own."""

@@ -6,7 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from chairtime.operators.common import spread_key
 
 GLOBAL_ID = "__global__"
 MIN_CASES = 30
@@ -60,16 +61,6 @@ def global_value(profile: DataFrame, column: str) -> F.Column:
     return profile.filter(F.col("entity_id") == GLOBAL_ID).select(column).scalar()
 
 
-def spread_key(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Add ``name`` = ``key``, or for a null key a deterministic per-row value that
-    matches no entity. Rows without a key (about half the visits have no dentist)
-    then spread over the shuffle instead of all hashing to one partition."""
-    hashable = [f.name for f in df.schema.fields
-                if not isinstance(f.dataType, (T.MapType, T.VariantType, T.BinaryType))]
-    filler = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in hashable]).cast("string"))
-    return df.withColumn(name, F.coalesce(F.col(key), filler))
-
-
 def profile_lookup(df: DataFrame, profile: DataFrame, key: str, prefix: str,
                    gate: F.Column | None = None) -> DataFrame:
     """Attach ``{prefix}_median_duration``, ``{prefix}_pct_long`` and

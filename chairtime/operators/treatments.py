@@ -12,18 +12,18 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chairtime.functions import similarity
 from chairtime.functions import text as tx
+from chairtime.operators.common import spread_key
 
 UNKNOWN = "UNKNOWN"
 COMPOSITE_CLASS = "COMPOSITE_FILL"
 EM_DASH = "\N{EM DASH}"
 PREFIX_RE = f"^([A-Za-z]+){tx.WS}*{EM_DASH}"
 FUZZY_MIN_SCORE = 85.0
-# Upper bound on dictionary size for shipping it to every task.
-MAX_DICTIONARY_ROWS = 5000
+# Aliases that the similarity scorer holds at a time; a larger dictionary takes several passes.
+DICTIONARY_BLOCK = 5000
 
 
 def alias_key(c) -> F.Column:
@@ -53,21 +53,17 @@ def distinct_texts(df: DataFrame, text_col: str = "treatment") -> DataFrame:
     return df.select(F.col(text_col).alias("treatment")).filter(F.col("treatment").isNotNull()).distinct()
 
 
-def _dictionary_rows(lookup: DataFrame) -> list[tuple[str, str]]:
-    """The alias dictionary in dictionary order, proven small before it is
-    shipped to tasks."""
-    rows = (lookup.orderBy("position_class", "position_alias", "alias_key")
-            .select("alias_key", "class_name").limit(MAX_DICTIONARY_ROWS + 1).collect())
-    if len(rows) > MAX_DICTIONARY_ROWS:
-        raise ValueError("alias dictionary too large to ship to tasks")
-    return [(r.alias_key, r.class_name) for r in rows]
+def _dictionary_blocks(lookup: DataFrame) -> list[list[tuple[str, str]]]:
+    """The aliases with their classes in dictionary order, in blocks of bounded size."""
+    ordered = lookup.orderBy("position_class", "position_alias", "alias_key").select("alias_key", "class_name")
+    rows = [(r.alias_key, r.class_name) for r in ordered.collect()]
+    return [rows[k:k + DICTIONARY_BLOCK] for k in range(0, len(rows), DICTIONARY_BLOCK)]
 
 
-def _as_map(pairs) -> F.Column:
-    """A literal map column; empty dictionaries give an empty typed map."""
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*[F.lit(x) for pair in pairs for x in pair])
+def _look_up(texts: DataFrame, key: F.Column, lookup: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: the class of the alias that equals ``key``, else null."""
+    aliases = lookup.select(F.col("alias_key").alias("_alias"), F.col("class_name").alias(name))
+    return texts.withColumn("_key", key).join(aliases, F.col("_key") == F.col("_alias"), "left").drop("_key", "_alias")
 
 
 def prefix_of(c) -> F.Column:
@@ -77,103 +73,70 @@ def prefix_of(c) -> F.Column:
 
 def match_prefix(texts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Stage 1: ASCII letters before an em dash, looked up as an alias."""
-    dictionary = _as_map(_dictionary_rows(lookup))
-    return (texts.withColumn("prefix", prefix_of("treatment"))
-            .withColumn("prefix_class", F.try_element_at(dictionary, F.lower("prefix")))
-            .select("treatment", "prefix", "prefix_class"))
+    found = _look_up(texts.withColumn("prefix", prefix_of("treatment")), F.lower("prefix"), lookup, "prefix_class")
+    return found.select("treatment", "prefix", "prefix_class")
 
 
 def match_exact(texts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Stage 2: stripped, lower-cased equality with an alias."""
-    dictionary = _as_map(_dictionary_rows(lookup))
-    return texts.select("treatment", F.try_element_at(dictionary, alias_key("treatment")).alias("exact_class"))
-
-
-FUZZY_SCHEMA = T.StructType([
-    T.StructField("treatment", T.StringType()),
-    T.StructField("best_score", T.DoubleType()),
-    T.StructField("fuzzy_class", T.StringType()),
-])
-
-STAGED_SCHEMA = T.StructType([
-    T.StructField("treatment", T.StringType()),
-    T.StructField("treatment_canonical", T.StringType()),
-    T.StructField("match_stage", T.StringType()),
-])
-
-
-def _fuzzy_batches(dictionary, min_score):
-    def score_batches(batches):
-        for pdf in batches:
-            best, klass = [], []
-            for t in pdf["_t"]:
-                s, c = similarity.best_alias(t or "", dictionary)
-                best.append(float(s))
-                klass.append(c if s >= min_score else None)
-            yield pd.DataFrame({"treatment": pdf["treatment"], "best_score": best, "fuzzy_class": klass})
-    return score_batches
+    return _look_up(texts, alias_key("treatment"), lookup, "exact_class").select("treatment", "exact_class")
+
+
+def _best_aliases(texts: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add ``best_score`` and ``best_class``, the most similar alias and the first of equals,
+    to every text that is not ``settled``. Scoring is the costly step, so the few distinct
+    texts are spread over the shuffle width first."""
+    width = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scored = (texts.withColumns({"_t": alias_key("treatment"), "best_score": F.lit(0.0), "best_class": F.lit(None).cast("string")})
+              .repartition(width))
+
+    def scorer(aliases):
+        def score(batches):
+            for pdf in batches:
+                best = list(zip(pdf["best_score"], pdf["best_class"], strict=True))
+                for k, (text, settled) in enumerate(zip(pdf["_t"], pdf["settled"], strict=True)):
+                    if not settled:
+                        value, name = similarity.best_alias(text or "", aliases)
+                        if best[k][1] is None or value > best[k][0]:
+                            best[k] = float(value), name
+                yield pdf.assign(best_score=[b[0] for b in best], best_class=pd.Series([b[1] for b in best], dtype=object))
+        return score
+
+    for aliases in _dictionary_blocks(lookup):
+        scored = scored.mapInPandas(scorer(aliases), scored.schema)
+    return scored
 
 
 def match_fuzzy(texts: DataFrame, lookup: DataFrame, min_score: float = FUZZY_MIN_SCORE) -> DataFrame:
-    """Stage 3: best partial similarity against every alias, accepted at
-    ``min_score``. The (bounded, size-checked) dictionary is shipped to the tasks;
-    each task scores its share of the distinct texts in Arrow batches."""
-    dictionary = _dictionary_rows(lookup)
-    prepared = texts.select("treatment", alias_key("treatment").alias("_t"))
-    return prepared.mapInPandas(_fuzzy_batches(dictionary, min_score), FUZZY_SCHEMA)
+    """Stage 3: best partial similarity against every alias, accepted at ``min_score``."""
+    scored = _best_aliases(texts.select("treatment", F.lit(False).alias("settled")), lookup)
+    return scored.select("treatment", "best_score", F.when(F.col("best_score") >= min_score, F.col("best_class")).alias("fuzzy_class"))
 
 
 def canonical_texts(texts: DataFrame, lookup: DataFrame, min_score: float = FUZZY_MIN_SCORE) -> DataFrame:
-    """Distinct text -> (treatment_canonical, match_stage) in one pass: prefix
-    and exact lookups are map lookups in the JVM, and the similarity scorer runs
-    in the same task only for the texts they leave open."""
-    rows = _dictionary_rows(lookup)
-    dictionary = _as_map(rows)
-    early = texts.select(
-        "treatment", alias_key("treatment").alias("_t"),
-        F.try_element_at(dictionary, F.lower(prefix_of("treatment"))).alias("_prefix"),
-        F.try_element_at(dictionary, alias_key("treatment")).alias("_exact"))
-
-    def resolve(batches):
-        for pdf in batches:
-            canon, stage = [], []
-            for t, p, e in zip(pdf["_t"], pdf["_prefix"], pdf["_exact"]):
-                if p is not None:
-                    canon.append(p)
-                    stage.append("prefix")
-                elif e is not None:
-                    canon.append(e)
-                    stage.append("exact")
-                else:
-                    s, c = similarity.best_alias(t or "", rows)
-                    if c is not None and s >= min_score:
-                        canon.append(c)
-                        stage.append("fuzzy")
-                    else:
-                        canon.append(UNKNOWN)
-                        stage.append("none")
-            yield pd.DataFrame({"treatment": pdf["treatment"], "treatment_canonical": canon, "match_stage": stage})
-
-    return early.mapInPandas(resolve, STAGED_SCHEMA)
+    """Distinct text -> (treatment_canonical, match_stage). Prefix and exact lookups are
+    joins; the similarity scorer sees only the texts that they leave open."""
+    early = _look_up(_look_up(texts, F.lower(prefix_of("treatment")), lookup, "_prefix"), alias_key("treatment"), lookup, "_exact")
+    scored = _best_aliases(early.withColumn("settled", F.coalesce("_prefix", "_exact").isNotNull()), lookup)
+    fuzzy = F.when(F.col("best_score") >= min_score, F.col("best_class"))
+    stage = (F.when(F.col("_prefix").isNotNull(), "prefix").when(F.col("_exact").isNotNull(), "exact")
+             .when(fuzzy.isNotNull(), "fuzzy").otherwise("none"))
+    return scored.select("treatment", F.coalesce("_prefix", "_exact", fuzzy, F.lit(UNKNOWN)).alias("treatment_canonical"),
+                         stage.alias("match_stage"))
 
 
 def canonicalize(df: DataFrame, aliases: DataFrame, text_col: str = "treatment") -> DataFrame:
     """Add treatment_canonical, match_stage, treatment_class (code) and
     composite_treatment_flag to every row; a class without a code fails."""
-    lookup = alias_lookup(aliases)
-    per_text = canonical_texts(distinct_texts(df, text_col), lookup)
-    codes = class_encoding(aliases).limit(MAX_DICTIONARY_ROWS + 1).collect()
-    if len(codes) > MAX_DICTIONARY_ROWS:
-        raise ValueError("class encoding too large to ship to tasks")
-    code_map = F.create_map(*[F.lit(x) for r in codes for x in (r.class_name, r.code)]) if codes \
-        else F.create_map().cast("map<string,bigint>")
-    joined = df.join(per_text.withColumnRenamed("treatment", "_text"),
-                     F.col(text_col) == F.col("_text"), "left").drop("_text")
-    joined = (joined.withColumn("treatment_canonical", F.coalesce("treatment_canonical", F.lit(UNKNOWN)))
+    codes = class_encoding(aliases)
+    per_text = canonical_texts(distinct_texts(df, text_col), alias_lookup(aliases)).withColumnRenamed("treatment", "_text")
+    per_text = per_text.join(codes.withColumnRenamed("class_name", "treatment_canonical"), "treatment_canonical", "left")
+    joined = (spread_key(df, text_col, "_key").join(per_text, F.col("_key") == F.col("_text"), "left").drop("_key", "_text")
+              .withColumn("treatment_canonical", F.coalesce("treatment_canonical", F.lit(UNKNOWN)))
               .withColumn("match_stage", F.coalesce("match_stage", F.lit("none"))))
-    code = F.try_element_at(code_map, F.col("treatment_canonical"))
+    unknown = F.when(F.col("treatment_canonical") == UNKNOWN, codes.filter(F.col("class_name") == UNKNOWN).select("code").scalar())
     missing = F.raise_error(F.concat(F.lit("treatment class has no code: "), F.col("treatment_canonical")))
-    return (joined.withColumn("treatment_class", F.coalesce(code, missing.cast("long")))
+    return (joined.withColumn("treatment_class", F.coalesce("code", unknown, missing.cast("long"))).drop("code")
             .withColumn("composite_treatment_flag",
                         (F.col("treatment_canonical") == COMPOSITE_CLASS).cast("int")))
 

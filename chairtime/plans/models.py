@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,25 +25,24 @@ from chairtime.operators import splits as sp
 from chairtime.operators import training as tr
 from chairtime.operators.common import require_rows
 from chairtime.plans import feature_store as fs
-from chairtime.session import attempt_name, exists, run_dir, shared_dir
-from chairtime.sources import store
+from chairtime.session import attempt_name, committed, matching, run_dir, shared_dir
 from chairtime.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 KEY = fs.KEY
 
-# Settings used by the registered jobs. Spark fits one binary booster per slot
-# and runs jobs for every round, so the jobs take fewer, larger steps than the
-# BoostParams() defaults (300 rounds at rate 0.05); pass BoostParams() for those.
-JOB_PARAMS = tr.BoostParams(rounds=20, depth=5, learning_rate=0.3, seed=42)
+JOB_PARAMS = tr.BoostParams()
 BASELINE_F1 = 0.4059
 PRUNE_TOLERANCE = 0.01
 
 
 def _fingerprint(spark: SparkSession, root: str, *parts) -> str:
+    """Key of a stored result: changes with the input files (name, length, time of
+    writing) and with the settings."""
     files = []
     for name in ("visit_records", "treatment_aliases"):
-        files.extend(sorted(spark.read.parquet(table_path(root, name)).inputFiles()))
+        for file in sorted(spark.read.parquet(table_path(root, name)).inputFiles()):
+            files.append(sorted(matching(spark, unquote(file)).items()))
     h = hashlib.sha1(json.dumps([files, [str(p) for p in parts]]).encode())
     return h.hexdigest()[:16]
 
@@ -51,12 +51,12 @@ def _stored(spark: SparkSession, path: str, build, partition_by: str | None = No
     """The Parquet result stored under ``path`` (keyed by an input fingerprint),
     computed and written into a new attempt folder when none is committed yet.
     Nothing is ever deleted; concurrent or repeated attempts are resolved on read."""
-    if not exists(spark, f"{path}/attempt=*/_SUCCESS"):
+    if not committed(spark, path):
         w = build().write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(partition_by)
         w.parquet(f"{path}/{attempt_name()}")
-    return store.first_attempt(spark.read.parquet(path))
+    return spark.read.parquet(committed(spark, path)[0])
 
 
 def matrices(spark: SparkSession, root: str) -> DataFrame:
@@ -74,17 +74,16 @@ def test_matrix(spark, root):
 
 
 def fitted_model(spark: SparkSession, root: str, features=fe.FEATURES,
-                 params: tr.BoostParams = JOB_PARAMS) -> tuple[tr.BoostedSlotModel, str]:
+                 params: tr.BoostParams | None = None) -> tuple[tr.BoostedSlotModel, str]:
+    params = params or JOB_PARAMS
     base = f"{shared_dir(spark)}/models/{_fingerprint(spark, root, list(features), tr.params_json(params))}"
-    if not exists(spark, f"{base}/attempt=*/meta/_SUCCESS"):
+    if not committed(spark, base, "meta/_SUCCESS"):  # the last part that is written
         train = train_matrix(spark, root)
         weights = tr.balanced_weights(train, fe.LABEL)
         model = tr.train_boosted(tr.with_weights(train, fe.LABEL, weights), list(features), fe.LABEL,
                                  params=params)
         model.save(spark, f"{base}/{attempt_name()}")
-    metas = spark.read.text(f"{base}/attempt=*/meta").select(F.input_file_name().alias("f")).distinct()
-    first = sorted(r.f for r in metas.collect())[0]
-    path = first[: first.index("/meta/")]
+    path = committed(spark, base, "meta/_SUCCESS")[0]
     return tr.BoostedSlotModel.load(spark, path), path
 
 
@@ -101,12 +100,12 @@ def train_boosted(spark: SparkSession, root: str) -> DataFrame:
 def train_forest(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     visits = fe.tooth_features(fe.duration_class(fs.visits(spark, root)))
     split = sp.stratified_holdout(visits, fe.LABEL, KEY, 0.2, seed)
-    labelled = tr.label_codec(split.filter(F.col(fe.LABEL).isNotNull()), fe.LABEL)
+    coded = tr.label_codec(split, fe.LABEL)
     cat = ("clinic_pseudo_id", "dentist_pseudo_id", "treatment")
     num = ("total_amount", "appt_day_of_week", "appt_hour_bucket", "tooth_count")
-    model = tr.train_forest(labelled.filter(F.col("split") == "train"), cat, num, seed=seed)
+    model = tr.train_forest(coded.filter((F.col("split") == "train") & F.col(fe.LABEL).isNotNull()), cat, num, seed=seed)
     model.write().save(f"{run_dir(spark, 'forest')}/model")
-    out = tr.forest_predict(model, labelled.filter(F.col("split") == "holdout"), cat, num)
+    out = tr.forest_predict(model, coded.filter(F.col("split") == "holdout"), cat, num)
     return out.select(KEY, fe.LABEL, "predicted_slot", "probabilities")
 
 
@@ -174,11 +173,15 @@ def adopted_model(spark: SparkSession, root: str) -> tuple[tr.BoostedSlotModel,
 
 def retrain_and_select(spark: SparkSession, root: str, baseline_f1: float = BASELINE_F1,
                        out_dir: str | None = None) -> DataFrame:
-    """Train, rank, prune, gate and export the artifacts of the adopted model."""
+    """Train, rank, prune and gate. Only a model that passes the gate is exported and
+    becomes the next baseline; the comparison is stored in any case."""
     out_dir = out_dir or run_dir(spark, "retrain")
     cands = _candidates(spark, root, baseline_f1)
     cands.write.mode("errorifexists").parquet(f"{out_dir}/candidates")
     written = spark.read.parquet(f"{out_dir}/candidates")
+    if written.filter("gate_passed").isEmpty():
+        log.warning("the adopted model is below the baseline; nothing is exported")
+        return written
     model, _, name = adopted_model(spark, root)
     model.save(spark, f"{out_dir}/model")
     rank_features(spark, root).write.mode("errorifexists").parquet(f"{out_dir}/feature_ranking")

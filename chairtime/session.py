@@ -67,13 +67,18 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists (local paths by the file system, others by a read)."""
-    if "://" not in path or path.startswith("file:"):
-        import glob
-        return bool(glob.glob(path.removeprefix("file:")))
-    try:
-        spark.read.format("text").load(path).limit(1).collect()
-        return True
-    except Exception:
-        return False
+def matching(spark: SparkSession, pattern: str) -> dict[str, tuple[int, int]]:
+    """Paths that match ``pattern`` (with ``*``) on whatever file system the session uses
+    for it, each with its length and modification time."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return {str(f.getPath().toString()): (f.getLen(), f.getModificationTime()) for f in found}
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    return bool(matching(spark, pattern))
+
+
+def committed(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[str]:
+    """The ``attempt=<id>`` folders under ``path`` that were written to the end, in order."""
+    return sorted(p.removesuffix(f"/{marker}") for p in matching(spark, f"{path}/attempt=*/{marker}"))

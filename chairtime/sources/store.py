@@ -78,10 +78,3 @@ def read_csv_exports(spark: SparkSession, paths: list[str], schema) -> DataFrame
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
-
-
-def first_attempt(df: DataFrame) -> DataFrame:
-    """Rows of one committed attempt (the smallest attempt id) of data written
-    into ``attempt=<id>`` folders; the attempt column is dropped."""
-    chosen = df.agg(F.min("attempt")).scalar()
-    return df.filter(F.col("attempt") == chosen).drop("attempt")

@@ -3,8 +3,13 @@ import tempfile
 
 import pytest
 
+from chairtime.operators.training import BoostParams
+from chairtime.plans import models
 from chairtime.session import build_session
 
+# The jobs boost for 300 rounds; tests that need some fitted model take fewer and larger steps.
+JOB_PARAMS, models.JOB_PARAMS = models.JOB_PARAMS, BoostParams(rounds=20, depth=5, learning_rate=0.3)
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
