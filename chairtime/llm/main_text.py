@@ -3,8 +3,8 @@
 Every element's subtree is hashed and Spark counts on how many different pages of a
 host it recurs; what recurs often is template and is deleted. Elements that say what
 they are (``nav``, ``class="ad"``) are left out at once, which also serves sites of
-few pages. Where a page marks its article, only that is main text, and the
-article's own paragraphs and headings are never taken for template.
+few pages. Where a page marks its article, only that is main text, and nothing in it
+is ever taken for template.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chairtime.session import run_dir
 
-MIN_PAGES = 8
+MIN_PAGES, MIN_SHARE = 8, 0.5
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -31,7 +31,6 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose end tag may be missing, with those that a new one closes.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ENDS_P = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 DROPPED = frozenset("head nav footer aside form button select dialog menu".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 ROLES = frozenset(
@@ -68,11 +67,12 @@ def parse(page: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
             tag, start, _, in_article, before = stack[-1]
             if tag not in INLINE:
                 close_block()
-                if tag not in ("html", "body", "head", "article", "main") and not (in_article and tag in PROSE):
+                if tag not in ("html", "body", "head") and not in_article:
                     own = blake2b(f"{tag} {page[start:end].strip()}".encode(), digest_size=8)
                     hashes.append(int.from_bytes(own.digest(), "little", signed=True))
                     for block in blocks[before:]:
-                        block[1].append(hashes[-1])
+                        if not block[2]:
+                            block[1].append(hashes[-1])
             stack.pop()
 
     at = 0
@@ -127,13 +127,13 @@ def parsed(page: Column) -> Column:
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-              min_pages: int = MIN_PAGES) -> DataFrame:
+              min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """``<id_col>, <url_col>, text`` for each row of ``pages``: the blocks of its main text
     in page order, joined by one space; empty if there are none or the page is null.
 
-    A subtree is template if it stands on ``min_pages`` pages of a host or more; copies of
-    one page count once. Pages without a host in their URL are one site. Repeated rows
-    are kept. Other columns are not read.
+    A subtree is template if it stands on ``min_share`` of a host's pages or more, and on
+    ``min_pages`` at least; copies of one page count once. Pages without a host in their
+    URL are one site. Repeated rows are kept. Other columns are not read.
     """
     spark, folder = pages.sparkSession, run_dir(pages.sparkSession, "main_text")
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
@@ -143,7 +143,9 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     read = spark.read.parquet(f"{folder}/parsed")
 
     seen = read.select("host", "page", F.explode("parts").alias("part")).distinct()
-    template = seen.groupBy("host", "part").count().filter(F.col("count") >= min_pages).select("host", "part")
+    often = seen.groupBy("host", "part").count().filter(F.col("count") >= min_pages)
+    sizes = read.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages")).filter(F.col("pages") >= min_pages)
+    template = often.join(sizes, "host").filter(F.col("count") >= min_share * F.col("pages")).select("host", "part")
     inside = read.select("host", "page", F.explode(F.array_distinct(F.flatten(F.transform("blocks", lambda b: b.parts)))).alias("part"))
     gone = inside.distinct().join(template, ["host", "part"]).groupBy("page").agg(F.collect_set("part").alias("gone"))
     gone.write.parquet(f"{folder}/template")  # its size is then known, and decides how it is joined

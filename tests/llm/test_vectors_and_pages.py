@@ -86,6 +86,20 @@ def test_template_of_a_site_is_removed(spark):
                      | {40 + k: "Same page" for k in range(12)})
 
 
+def test_text_that_recurs_on_a_few_pages_of_a_large_site_is_kept(spark):
+    data = [(k, "http://large.org/", page(f"<div>Imprint</div><p>Dish {k}</p><ul><li>{'Salt' if k < 12 else f'Spice {k}'}</li></ul>"))
+            for k in range(40)]
+    found = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(data, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Dish {k} " + ("Salt" if k < 12 else f"Spice {k}") for k in range(40)}
+
+
+def test_nothing_in_a_marked_article_is_template(spark):
+    body = "<div>Same story</div><ul><li>Salt</li></ul><table><tr><td>Yes</td></tr></table><figure><figcaption>Map</figcaption></figure>"
+    data = [(k, "http://a.org/", page(f"<div>Imprint</div><div><article><h1>Title {k}</h1>{body}</article></div>")) for k in range(12)]
+    found = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(data, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Title {k} Same story Salt Yes Map" for k in range(12)}
+
+
 def test_pipeline_stages(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     docs = spark.read.parquet(f"{root}/documents.parquet")
