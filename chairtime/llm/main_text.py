@@ -4,7 +4,8 @@ Every element's subtree is hashed and Spark counts on how many different pages o
 host it recurs; what recurs often is template and is deleted. Elements that say what
 they are (``nav``, ``class="ad"``) are left out at once, which also serves sites of
 few pages. Where a page marks its article, only that is main text, and nothing in it
-is ever taken for template.
+is ever taken for template. An article inside an element that is left out (or one so
+named itself) is kept unless the page has another.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ENDS_P = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 DROPPED = frozenset("head nav footer aside form button select dialog menu".split())
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 ROLES = frozenset(
     "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notices"
@@ -41,17 +42,41 @@ ROLES = frozenset(
 
 
 def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether the element's tag or one of its names says so. All words of a name must be
+    roles: ``cookie-banner`` is one, but ``no-sidebar`` and ``has-comments`` are not."""
     if tag in DROPPED or (tag == "header" and not in_article):
         return True
-    words = (w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", m[1].lower()))
-    return tag not in ("html", "body") and "=" in attributes and any(w in ROLES for w in words)
+    if tag in ("html", "body") or "=" not in attributes:
+        return False
+    names = (re.findall(r"[^\W\d_]+", name) for m in NAMES.finditer(attributes) for name in m[1].strip("\"'").lower().split())
+    return any(words and ROLES.issuperset(words) for words in names)
+
+
+def _mark(tag: str, around: list[list], named: bool) -> str:
+    """What marks the content of an element that is not left out: ``main``, ``article``, or
+    for an article in boilerplate ``spare``, with ``main`` around it ``spare in main``."""
+    out, mark = (around[-1][2], around[-1][3]) if around else (False, "")
+    if tag == "main":
+        return "main"
+    if tag != "article":
+        return mark
+    if out or named or mark.startswith("spare"):
+        return "spare in main" if any(e[0] == "main" for e in around) else "spare"
+    return "article"
+
+
+def _kept(marks: set[str]) -> tuple[str, ...]:
+    """Which marks are main text on a page that has blocks with ``marks``."""
+    if "article" in marks:
+        return "main", "article"
+    return ("main", "spare in main") if marks & {"main", "spare in main"} else ("", "spare")
 
 
 def parse(page: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
     """The blocks of possible main text, each with the hashes of the subtrees whose
     removal deletes it, and the hashes of all subtrees that may be template."""
-    stack: list[list] = []  # tag, start of its content, whether left out, whether in an article, blocks before it
-    blocks: list[list] = []  # text, hashes, whether in an article
+    stack: list[list] = []  # tag, start of its content, whether left out, its mark, blocks before it
+    blocks: list[list] = []  # text, hashes, mark
     hashes: list[int] = []
     parts: list[str] = []
 
@@ -59,19 +84,19 @@ def parse(page: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks.append([text, [], bool(stack) and stack[-1][3]])
+            blocks.append([text, [], stack[-1][3] if stack else ""])
 
     def close(n: int, end: int) -> None:
         """Close the open elements from number ``n`` on; their content ends at ``end``."""
         while len(stack) > n:
-            tag, start, _, in_article, before = stack[-1]
+            tag, start, _, mark, before = stack[-1]
             if tag not in INLINE:
                 close_block()
-                if tag not in ("html", "body", "head") and not in_article:
+                if tag not in ("html", "body", "head") and (not mark or (tag, mark) == ("article", "spare")):
                     own = blake2b(f"{tag} {page[start:end].strip()}".encode(), digest_size=8)
                     hashes.append(int.from_bytes(own.digest(), "little", signed=True))
                     for block in blocks[before:]:
-                        if not block[2]:
+                        if block[2] in ("", "spare"):
                             block[1].append(hashes[-1])
             stack.pop()
 
@@ -102,15 +127,15 @@ def parse(page: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
                 break
         if tag not in INLINE:
             close_block()
-        out, in_article = (stack[-1][2], stack[-1][3]) if stack else (False, False)
-        out = out or _is_boilerplate(tag, m[4], in_article)
-        stack.append([tag, m.end(), out, not out and (in_article or tag in ("article", "main")), len(blocks)])
+        named = _is_boilerplate(tag, m[4], bool(stack and stack[-1][3]))
+        out = tag not in ("article", "main") and (named or bool(stack and stack[-1][2]))
+        stack.append([tag, m.end(), out, "" if out else _mark(tag, stack, named), len(blocks)])
     if not (stack and stack[-1][2]):
         parts.append(page[at:])
     close(0, len(page))
     close_block()
-    marked = any(b[2] for b in blocks)
-    return [(text, found) for text, found, in_article in blocks if in_article or not marked], sorted(set(hashes))
+    kept = _kept({mark for _, _, mark in blocks})
+    return [(text, found) for text, found, mark in blocks if mark in kept], sorted(set(hashes))
 
 
 def parsed(page: Column) -> Column:

@@ -1,6 +1,7 @@
 """Vector and page operators, and the pipeline, on small rows made up for the tests."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -100,6 +101,26 @@ def test_nothing_in_a_marked_article_is_template(spark):
     assert found == {k: f"Title {k} Same story Salt Yes Map" for k in range(12)}
 
 
+@pytest.mark.parametrize("body, text", [
+    ("<div class='content no-sidebar'><p>Story</p></div><div class='sidebar left'>Links</div>", "Story"),
+    ("<main class=with-sidebar><p>Story</p><div id='comments'>Nice</div></main>", "Story"),
+    ("<article class='post has-comments'>Story<div class='cookie-banner'>Accept</div></article>", "Story"),
+    ("<div data-id='share' class='x'>Story</div>", "Story"),
+    # Boilerplate by name, but the page's only article is in it.
+    ("<div class='widget'>Links<article>Story<p>End</article>Links</div>", "Story End"),
+    ("<form id=all><nav>Home</nav><main class='sidebar'>Story</main></form>", "Story"),
+    ("<main><h1>Title</h1><div class='widget'><article>Story</article></div></main>", "Title Story"),
+    ("<article class='share'>Story</article>", "Story"),
+    # Articles in boilerplate beside the page's own text.
+    ("<article>Story</article><section class='comments'><article>Nice</article></section>", "Story"),
+    ("<article>Story<section class='comments'><article>Nice</article></section></article>", "Story"),
+    ("<main>Story</main><aside><article>Teaser</article></aside>", "Story"),
+    ("<div>Story</div><aside><article>Teaser</article></aside>", "Story Teaser"),
+])
+def test_names_that_leave_an_element_out(body, text):
+    assert " ".join(block for block, _ in main_text.parse(page(body))[0]) == text
+
+
 def test_pipeline_stages(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     docs = spark.read.parquet(f"{root}/documents.parquet")
