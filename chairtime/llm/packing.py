@@ -8,6 +8,7 @@ a segment tree over remaining room finds in a few steps.
 from __future__ import annotations
 
 import base64
+import json
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,12 +22,21 @@ GROUP_DOCS = 16384
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_bpe(ranks: bytes) -> Callable[[str], list[int]]:
-    """An encoder for the content of a ``.tiktoken`` rank file; special tokens are text."""
+def added_tokens(definition: bytes) -> dict[str, int]:
+    """The tokens that a tokenizer's JSON definition adds to its vocabulary, with their ids."""
+    added = json.loads(definition)["added_tokens"]
+    if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in added):
+        raise ValueError("added tokens that depend on the text around them are not supported")
+    return {t["content"]: t["id"] for t in added}
+
+
+def byte_bpe(ranks: bytes, added: dict[str, int] | None = None) -> Callable[[str], list[int]]:
+    """An encoder for the content of a ``.tiktoken`` rank file, which lacks the ``added`` tokens."""
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=added or {})
+    return lambda text: encoding.encode(text, allowed_special="all")
 
 
 class OpenWindows:
@@ -79,10 +89,11 @@ def best_fit(lengths: list[int], window: int = WINDOW) -> tuple[list[int], list[
 
 
 def pack(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
-         end_id: int = END_ID, group_docs: int = GROUP_DOCS) -> DataFrame:
+         end_id: int = END_ID, group_docs: int = GROUP_DOCS, added: dict[str, int] | None = None) -> DataFrame:
     """Pieces of documents: ``<id_col>, start, length, ids`` (little-endian unsigned 32-bit),
     ``doc_tokens, sequence_id, offset``. Each document is its tokens and ``end_id``; a null
-    or empty text is the latter alone.
+    or empty text is the latter alone. Where a text holds one of the ``added`` tokens, that
+    is one token.
 
     Each task packs its own rows, up to ``group_docs`` rests at a time, so nothing is
     shuffled and a task holds that many rests of under ``window`` tokens at most. Rows
@@ -90,7 +101,7 @@ def pack(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str =
     tasks. Other columns are not read.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(ranks)
+        encode = byte_bpe(ranks, added)
         task, done = TaskContext.get().partitionId() << 33, 0
         rests, kind = [], None
 

@@ -95,10 +95,14 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
                          F.col("position").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 
 
+def pack(docs: DataFrame) -> DataFrame:
+    """Documents as tokens of the byte-level vocabulary, packed into sequences of 2048."""
+    return packing.pack(docs, tokenizer_file("byte_bpe_50k.tiktoken"), added=packing.added_tokens(tokenizer_file("byte_bpe_50k.json")))
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents as tokens, packed into sequences of 2048."""
-    pieces_ = packing.pack(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
-    return pieces_.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pack(_table(spark, root, "documents")).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairtime.llm import near_duplicates, packing, quality, queries, secret_scan
+from chairtime.llm import near_duplicates, quality, queries, secret_scan
 from chairtime.session import run_dir
 
 
@@ -37,7 +37,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents in sequences of 2048 tokens."""
-    return packing.pack(docs, queries.tokenizer_file("byte_bpe_50k.tiktoken"))
+    return queries.pack(docs)
 
 
 STAGES = [

@@ -111,12 +111,18 @@ def test_rank_file_equals_tokenizer_definition():
     from tokenizers import Tokenizer
 
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encode = packing.byte_bpe(queries.tokenizer_file("byte_bpe_50k.tiktoken"))
+    encode = packing.byte_bpe(queries.tokenizer_file("byte_bpe_50k.tiktoken"), packing.added_tokens(queries.tokenizer_file("byte_bpe_50k.json")))
     rng = random.Random(SEED)
-    for text in ["", " \n\n  x", "it's 12.5 €", "日本 😀", *(prose(rng, 50) for _ in range(20))]:
+    marked = ["a <|endoftext|> b", "<|endoftext|>", "x  <|endoftext|><|endoftext|>\n\ny", "<|endoftext| >"]
+    for text in ["", " \n\n  x", "it's 12.5 €", "日本 😀", *marked, *(prose(rng, 50) for _ in range(20))]:
         assert encode(text) == other.encode(text, add_special_tokens=False).ids
 
 
+def test_packed_ids_of_an_end_marker_in_the_text(spark):
+    packed = queries.pack(rows(spark, ["a <|endoftext|> b"])).first()
+    assert (packed.doc_tokens, bytes(packed.ids)) == (5, b"".join(t.to_bytes(4, "little") for t in (64, 220, 50256, 275, packing.END_ID)))
+
+
 def test_best_fit_takes_the_tightest_window():
     rng = random.Random(SEED)
     lengths = [rng.randrange(1, 101) for _ in range(400)]
