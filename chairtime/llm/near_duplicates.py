@@ -144,7 +144,7 @@ def _links_across(members: DataFrame, size: int, percent: int) -> DataFrame:
         sets = [shingles[a:b] for ends, shingles in shingle_sets(rows.column("text"), size)
                 for a, b in zip(ends[:-1], ends[1:], strict=True)]
         slots = np.frombuffer(b"".join(rows.column("slots").to_pylist()), np.uint8).reshape(-1, SLOTS)
-        groups, parts = rows.column("component").to_numpy(), rows.column("part").to_numpy()
+        groups, parts = _numbers(rows.column("component")), rows.column("part").to_numpy()
         crossing = rows.column("low").to_numpy() != rows.column("high").to_numpy()
         starts = _starts(rows, keys)
         found: list[tuple[int, int]] = []
@@ -175,6 +175,13 @@ def _links_across(members: DataFrame, size: int, percent: int) -> DataFrame:
             .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, f"hub {kind}, id {kind}"))
 
 
+def _numbers(ids: pa.Array) -> np.ndarray:
+    """Numbers that are equal where ``ids``, which may be structs of numbers, are."""
+    if not pa.types.is_struct(ids.type):
+        return ids.to_numpy()
+    return np.unique(np.rec.fromarrays([field.to_numpy() for field in ids.flatten()]), return_inverse=True)[1]
+
+
 def _starts(rows: pa.RecordBatch, keys: list[str]) -> np.ndarray:
     """Numbers of the rows whose ``keys`` differ from those of the row before."""
     fresh = np.zeros(len(rows), bool)

@@ -21,10 +21,13 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group that shares four fifths of its
-    five-word shingles. Rows without an id stay."""
-    kept = near_duplicates.near_duplicates(docs).filter("kept").select("doc_id")
-    known = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.unionByName(docs.filter(F.col("doc_id").isNull()))
+    five-word shingles. Different texts under one id are documents of their own. Rows
+    without an id stay."""
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("print")))
+    keyed = docs.withColumn("key", key)
+    kept = near_duplicates.near_duplicates(keyed, id_col="key").filter("kept").select("key")
+    known = keyed.join(kept, "key", "left_semi").dropDuplicates(["key"])
+    return known.unionByName(keyed.filter(F.col("key").isNull())).drop("key")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -136,3 +136,11 @@ def test_pipeline_stages(spark, data_dir):
         {"lang": F.lit(None).cast("string"), "source": F.lit("s"), "n_chars": F.lit(None).cast("long")})
     assert corpus_pipeline.drop_near_duplicates(spark, odd, root).count() == 3
     assert corpus_pipeline.mask_secrets(spark, odd, root).count() == 4
+
+
+def test_different_texts_under_one_id_are_not_near_duplicates(spark):
+    story, other = " ".join(f"a{k}" for k in range(60)), " ".join(f"b{k}" for k in range(60))
+    data = [(1, story), (2, story + " end"), (2, other), (2, other), (3, "short one"), (3, "short two"), (None, story)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(data, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, story), (2, other), (3, "short one"), (3, "short two"), (None, story)], key=str)
