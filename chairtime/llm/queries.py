@@ -16,6 +16,7 @@ from chairtime.llm import license_scan as licenses
 from chairtime.llm import main_text as extraction
 from chairtime.llm import near_duplicates as duplicates
 from chairtime.llm import secret_scan as secrets
+from chairtime.llm import token_counts as tokens
 from chairtime.llm import top_k as search
 from chairtime.llm import vector_groups as vectors
 from chairtime.session import run_dir
@@ -23,6 +24,7 @@ from chairtime.session import run_dir
 FIT_ROWS = 4096  # labelled documents that the quality model learns from, at most
 ACCEPTED = 0.3  # documents with a lower quality score are rejected
 SHARDS = 40
+MAX_TOKENS = 1024  # longer documents are marked in the token report
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -129,3 +131,11 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def main_text(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page."""
     return extraction.main_text(_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than ``MAX_TOKENS``."""
+    count = tokens.count_tokens(F.col("text"), tokenizer_file("byte_bpe_50k.json"))
+    counted = _table(spark, root, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), count.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
