@@ -110,13 +110,13 @@ def train_forest(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
 
 
 def tree_importance(spark: SparkSession, root: str) -> DataFrame:
-    model, path = fitted_model(spark, root)
-    return tr.tree_importance(spark, path, model)
+    model, _ = fitted_model(spark, root)
+    return tr.tree_importance(spark, model)
 
 
 def permutation_importance(spark: SparkSession, root: str, repeats: int = 10) -> DataFrame:
-    model, path = fitted_model(spark, root)
-    usage = tr.tree_importance(spark, path, model).filter(F.col("weight_share") == 0).select("feature").collect()
+    model, _ = fitted_model(spark, root)
+    usage = tr.tree_importance(spark, model).filter(F.col("weight_share") == 0).select("feature").collect()
     return tr.permutation_importance(model, test_matrix(spark, root), KEY, fe.LABEL, repeats=repeats,
                                      unused=[r.feature for r in usage])
 
