@@ -18,7 +18,8 @@ from chairtime.operators import profiles as pr
 from chairtime.operators import splits as sp
 from chairtime.session import run_dir
 from chairtime.sources import store
-from chairtime.sources.tables import read_table
+from chairtime.sources.csv_files import merge_csv
+from chairtime.sources.tables import EXPORT_CSV, read_table
 
 log = logging.getLogger(__name__)
 ROW_KEY = ("export_file", "export_row")
@@ -28,6 +29,11 @@ def exports(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "appointment_exports")
 
 
+def csv_merge(spark: SparkSession, root: str) -> DataFrame:
+    """All records of the raw CSV exports as one table, with each one's file and line."""
+    return merge_csv(read_table(spark, root, "export_csv_files"), EXPORT_CSV)
+
+
 def merge_exports(spark: SparkSession, root: str) -> DataFrame:
     out = pv.merge_order(exports(spark, root))
     return out.select("merge_order", "file_index", "export_file", "export_row", "appointment_id", "clinic_name",

@@ -14,8 +14,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from chairtime.functions import slots as sl
 from chairtime.operators import evaluation as ev
 from chairtime.operators import features as fe
 from chairtime.operators import matrix as mx
@@ -26,6 +26,7 @@ from chairtime.operators import training as tr
 from chairtime.operators.common import require_rows
 from chairtime.plans import feature_store as fs
 from chairtime.session import attempt_name, committed, matching, run_dir, shared_dir
+from chairtime.sources.growing_log import extend_log, read_log
 from chairtime.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,11 @@ KEY = fs.KEY
 JOB_PARAMS = tr.BoostParams()
 BASELINE_F1 = 0.4059
 PRUNE_TOLERANCE = 0.01
+LASTING_LOG = T.StructType([
+    T.StructField("request_id", T.StringType()), T.StructField("origin", T.StringType()),
+    T.StructField("request_ts", T.TimestampType()), T.StructField("predicted_slot", T.IntegerType()),
+    T.StructField("confidence", T.DoubleType()), T.StructField("model_version", T.StringType()),
+])
 
 
 def _fingerprint(spark: SparkSession, root: str, *parts) -> str:
@@ -245,3 +251,36 @@ def score_requests(spark: SparkSession, root: str, out_dir: str | None = None) -
     scored = score_rows(sc.requests_to_rows(validated), doctor, clinic, fs.aliases(spark, root), model, name)
     scored.write.mode("append").parquet(f"{out_dir}/prediction_log")
     return spark.read.parquet(f"{out_dir}/prediction_log")
+
+
+def extend_prediction_log(spark: SparkSession, root: str, log_dir: str) -> int:
+    """Score the requests that the lasting log under ``log_dir`` lacks, add them to it and
+    return how many there were. Rejected deliveries go to ``quarantine`` once each."""
+    validated = sc.validate_requests(requests(spark, root))
+    rejected = validated.filter(~F.col("valid")).select(
+        F.struct("request_id", "received_at").alias("delivery"), "request_id", "received_at", "body", "reason")
+    extend_log(rejected, f"{log_dir}/quarantine", "delivery")
+    known = read_log(spark, f"{log_dir}/log", LASTING_LOG).select("request_id")
+    new = sc.requests_to_rows(validated).join(known, "request_id", "left_anti")
+    if new.isEmpty():
+        return 0
+    model, _, name = adopted_model(spark, root)
+    doctor, clinic = fs.train_profiles(spark, root)
+    scored = score_rows(new, doctor, clinic, fs.aliases(spark, root), model, name).withColumn("origin", F.lit("scored"))
+    return extend_log(scored.select(LASTING_LOG.fieldNames()), f"{log_dir}/log", "request_id")
+
+
+def lasting_prediction_log(spark: SparkSession, root: str, log_dir: str | None = None) -> DataFrame:
+    """The lasting log with the latest outcome of every prediction: it takes over the earlier
+    ``prediction_log`` and then each new request. The requests are offered twice, as after a
+    retry; the second time adds nothing. Without ``log_dir`` a new log is begun."""
+    log_dir = log_dir or run_dir(spark, "lasting_log")
+    earlier = read_table(spark, root, "prediction_log").select(
+        "request_id", F.lit("logged").alias("origin"), F.col("request_ts").try_cast("timestamp").alias("request_ts"),
+        "predicted_slot", F.col("prediction_confidence").alias("confidence"), "model_version")
+    extend_log(earlier, f"{log_dir}/log", "request_id")
+    for _ in range(2):
+        log.info("%d requests added", extend_prediction_log(spark, root, log_dir))
+    logged = read_log(spark, f"{log_dir}/log", LASTING_LOG)
+    outcomes = sc.attach_outcomes(logged, read_table(spark, root, "outcome_events"))
+    return outcomes.select(*LASTING_LOG.fieldNames(), "actual_duration")

@@ -48,33 +48,3 @@ def lookup_schema(df: DataFrame, key: str) -> T.StructType:
 
 def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("header", True).csv(path)
-
-
-def read_csv_exports(spark: SparkSession, paths: list[str], schema) -> DataFrame:
-    """Read many CSV exports as one table with a declared schema.
-
-    Files may order their columns differently: each file is read with its own
-    header and aligned by name. Every row keeps its source file name and its
-    line number (1-based, in file order), duplicates are kept, and text is read
-    as stored (the literal 'NA' stays text).
-    """
-    from pyspark.sql import Window
-
-    typed = {f.name: f.dataType for f in schema.fields}
-    frames = []
-    for p in paths:
-        header = spark.read.option("header", False).csv(p).first()
-        names = list(header) if header is not None else []
-        ddl = ", ".join(f"`{n}` string" for n in names)
-        raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-               .schema(ddl).csv(p))
-        raw = raw.select(*[F.col(f"`{n}`").try_cast(typed[n]).alias(n) if n in typed else F.col(f"`{n}`")
-                           for n in names])
-        order = Window.orderBy(F.monotonically_increasing_id())
-        raw = (raw.withColumn("export_file", F.lit(p.rstrip("/").split("/")[-1]))
-               .withColumn("export_row", F.row_number().over(order).cast("long")))
-        frames.append(raw)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out

@@ -99,7 +99,10 @@ GAUGE_SAMPLES = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+EXPORT_CSV_FILES = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("content", T.StringType())])
+
 SCHEMAS = {
+    "export_csv_files": EXPORT_CSV_FILES,
     "appointment_exports": APPOINTMENT_EXPORTS,
     "treatment_aliases": TREATMENT_ALIASES,
     "visit_records": VISIT_RECORDS,

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from chairtime.sources import store
+from chairtime.sources import csv_files, store
 from chairtime.sources.tables import EXPORT_CSV
 
 
@@ -21,14 +21,14 @@ def test_csv_exports_align_by_name(spark):
     with open(b, "w", encoding="utf-8") as f:
         f.write('total_amount,appointment_id,license_no\n'
                 '200,APT-1,ท.123\n')
-    df = store.read_csv_exports(spark, [a, b], EXPORT_CSV)
-    rows = {(r.export_file, r.export_row): r for r in df.collect()}
+    df = csv_files.read_csv_exports(spark, [a, b], EXPORT_CSV)
+    rows = {(r.file_name, r.line_number): r for r in df.collect()}
     assert len(rows) == 3
-    first = rows[("appointments_export_2025-01.csv", 1)]
+    first = rows[("appointments_export_2025-01.csv", 2)]
     assert first.appointment_id == "APT-1" and first.total_amount == 100.5 and first.notes == "two\nlines"
-    second = rows[("appointments_export_2025-01.csv", 2)]
+    second = rows[("appointments_export_2025-01.csv", 4)]
     assert second.clinic_name == "NA" and second.total_amount is None
-    third = rows[("appointments_export_2025-02.csv", 1)]
+    third = rows[("appointments_export_2025-02.csv", 2)]
     assert third.license_no == "ท.123" and third.total_amount == 200.0 and third.clinic_name is None
 
 
