@@ -30,13 +30,29 @@ def added_tokens(definition: bytes) -> dict[str, int]:
     return {t["content"]: t["id"] for t in added}
 
 
-def byte_bpe(ranks: bytes, added: dict[str, int] | None = None) -> Callable[[str], list[int]]:
-    """An encoder for the content of a ``.tiktoken`` rank file, which lacks the ``added`` tokens."""
+def byte_bpe(ranks: bytes, added: dict[str, int] | None = None, definition: bytes | None = None) -> Callable[[str], list[int]]:
+    """An encoder for the content of a ``.tiktoken`` rank file, which lacks the ``added`` tokens.
+
+    Its pattern gives up on runs of about a million white spaces. The tokenizer's JSON
+    ``definition`` encodes such texts alike, but takes longer, so it is kept for them."""
     import tiktoken
+    from tokenizers import Tokenizer
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=added or {})
-    return lambda text: encoding.encode(text, allowed_special="all")
+    slow: list[Tokenizer] = []
+
+    def encode(text: str) -> list[int]:
+        try:
+            return encoding.encode(text, allowed_special="all")
+        except ValueError:
+            if definition is None:
+                raise
+            if not slow:
+                slow.append(Tokenizer.from_str(definition.decode()))
+            return slow[0].encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 class OpenWindows:
@@ -89,7 +105,8 @@ def best_fit(lengths: list[int], window: int = WINDOW) -> tuple[list[int], list[
 
 
 def pack(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
-         end_id: int = END_ID, group_docs: int = GROUP_DOCS, added: dict[str, int] | None = None) -> DataFrame:
+         end_id: int = END_ID, group_docs: int = GROUP_DOCS, added: dict[str, int] | None = None,
+         definition: bytes | None = None) -> DataFrame:
     """Pieces of documents: ``<id_col>, start, length, ids`` (little-endian unsigned 32-bit),
     ``doc_tokens, sequence_id, offset``. Each document is its tokens and ``end_id``; a null
     or empty text is the latter alone. Where a text holds one of the ``added`` tokens, that
@@ -101,7 +118,7 @@ def pack(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str =
     tasks. Other columns are not read.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(ranks, added)
+        encode = byte_bpe(ranks, added, definition)
         task, done = TaskContext.get().partitionId() << 33, 0
         rests, kind = [], None
 

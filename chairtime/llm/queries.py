@@ -99,7 +99,8 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def pack(docs: DataFrame) -> DataFrame:
     """Documents as tokens of the byte-level vocabulary, packed into sequences of 2048."""
-    return packing.pack(docs, tokenizer_file("byte_bpe_50k.tiktoken"), added=packing.added_tokens(tokenizer_file("byte_bpe_50k.json")))
+    definition = tokenizer_file("byte_bpe_50k.json")
+    return packing.pack(docs, tokenizer_file("byte_bpe_50k.tiktoken"), added=packing.added_tokens(definition), definition=definition)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
