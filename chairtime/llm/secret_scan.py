@@ -8,6 +8,7 @@ all rows.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pyarrow as pa
@@ -26,12 +27,12 @@ RULES = {
     "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----", 0, 50),
     "git_token": (r"gh[pousr]_[A-Za-z0-9]{36}", 0, 40),
     "chat_token": (r"xox[abprs]-[A-Za-z0-9-]+", 0, 15),
-    "web_token": (r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 30),
+    "web_token": (r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]+", 0, 30),
 }
 # Only texts with one of these, in any case, can match the first rule.
 ASSIGNED = ("passw", "secret", "token", "apikey", "api_key")
 BASE_KINDS = ("assign", "access", "hex")
-VERSION = 1  # raise it with every change of RULES
+VERSION = hashlib.sha256(repr(RULES).encode()).hexdigest()[:12]  # changes with the rules
 
 
 def scan_text(text: str) -> list[tuple[str, int, int]]:
