@@ -16,7 +16,12 @@ REJECT_REASONS = ("malformed_json", "blank_treatment", "blank_clinic", "bad_amou
 def validate_requests(requests: DataFrame) -> DataFrame:
     """One row per distinct (request_id, received_at) with ``valid``, ``reason``
     and the parsed body (``_body`` VARIANT) for later mapping."""
-    df = requests.dropDuplicates(["request_id", "received_at"]).withColumn("_body", js.parse("body"))
+    return check_bodies(requests.dropDuplicates(["request_id", "received_at"]))
+
+
+def check_bodies(requests: DataFrame) -> DataFrame:
+    """Every row with ``valid``, ``reason`` and ``_body``, as in :func:`validate_requests`."""
+    df = requests.withColumn("_body", js.parse("body"))
     v = F.col("_body")
 
     def blank(key):
