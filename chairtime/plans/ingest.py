@@ -81,6 +81,8 @@ def minute_offsets(spark: SparkSession, root: str) -> DataFrame:
 
 def k_anonymity_filter(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     visits = read_table(spark, root, "visit_records")
+    removed = k_anonymity_removed(spark, root, k).first()
+    log.info("%s rows in %s groups of fewer than %s are removed", removed.rows_removed, removed.groups_removed, k)
     kept = pv.k_anonymity_filter(visits, k=k)
     return kept.select("appointment_pseudo_id", *pv.QUASI_IDENTIFIERS, "dentist_pseudo_id",
                        "scheduled_duration_min")

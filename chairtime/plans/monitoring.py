@@ -20,7 +20,7 @@ from chairtime.operators import stats as st
 from chairtime.plans import feature_store as fs
 from chairtime.plans import models as md
 from chairtime.plans import verdict_rules as vr
-from chairtime.session import run_dir, shared_dir
+from chairtime.session import attempt_name, run_dir, shared_dir
 from chairtime.sources.tables import read_table
 
 BASELINES = {"macro_f1_baseline": 0.4059, "underestimation_rate_baseline": 0.0961}
@@ -149,7 +149,7 @@ def snapshot_of(spark: SparkSession, root: str, log: DataFrame, outcomes: DataFr
     training reference under ``root``."""
     live = dr.live_features(log)
     drift = dr.feature_drift(reference_counts(spark, root), dr.value_counts(live, fe.FEATURES))
-    drift = drift.filter((F.col("ref_rows") > 0) & (F.col("live_rows") > 0))
+    drift = dr.drift_of_each(drift, [] if live.isEmpty() else fe.FEATURES)
     shares = st.class_distribution(log, "predicted_slot").select("predicted_slot", "share")
     train_stats = st.feature_stats(md.train_matrix(spark, root), fe.FEATURES, fs.unknown_code(spark, root))
     sentinels = mo.sentinel_rates(live, fs.unknown_code(spark, root), train_stats)
@@ -159,15 +159,13 @@ def snapshot_of(spark: SparkSession, root: str, log: DataFrame, outcomes: DataFr
 
 def refresh_monitoring(spark: SparkSession, root: str, baselines: dict | None = None,
                        out_path: str | None = None) -> DataFrame:
-    """The whole monitoring snapshot as (metric, label, value) rows; with
-    ``out_path`` it is also appended there with its computation time (the
-    current snapshot is the one with the latest ``as_of``)."""
+    """The whole monitoring snapshot as (metric, label, value) rows. It is written to a
+    folder of its own under ``out_path`` with its computation time ``as_of``; the one with
+    the latest is the current snapshot."""
     snap = snapshot_of(spark, root, prediction_log(spark, root), outcome_events(spark, root), baselines)
-    out_path = out_path or f"{shared_dir(spark)}/monitoring/snapshots"
-    as_of = datetime.now(timezone.utc)
-    snap.withColumn("as_of", F.lit(as_of)).write.mode("append").parquet(out_path)
-    written = spark.read.schema(snap.schema.add("as_of", "timestamp")).parquet(out_path)
-    return written.filter(F.col("as_of") == F.lit(as_of)).drop("as_of")
+    path = f"{out_path or f'{shared_dir(spark)}/monitoring/snapshots'}/{attempt_name()}"
+    snap.withColumn("as_of", F.lit(datetime.now(timezone.utc))).write.parquet(path)
+    return spark.read.schema(snap.schema).parquet(path)
 
 
 def alert_rules(spark: SparkSession, root: str) -> DataFrame:

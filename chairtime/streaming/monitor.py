@@ -75,7 +75,8 @@ def latest_snapshot(spark: SparkSession, root: str, out_dir: str, baselines: dic
 
     counts = summed("counts", COUNTS, ("feature", "value"))
     drift = dr.feature_drift(pm.reference_counts(spark, root), counts)
-    drift = drift.filter((F.col("ref_rows") > 0) & (F.col("live_rows") > 0))
+    parsed = summed("sentinels", SENTINELS).select("live_rows").first()[0]
+    drift = dr.drift_of_each(drift, fe.FEATURES if parsed else [])
     missing = summed("missing", MISSING).select(
         F.coalesce(F.try_divide(F.col("missing_cells").cast("double"), F.col("parsed_rows") * 5), F.lit(0.0))
         .alias("rate"))
