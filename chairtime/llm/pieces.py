@@ -28,7 +28,8 @@ SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 SHORT_WORDS = re.compile(rf"{SPACE}*(?:_|[^\w{SPACE}])*[^\W_]+|{SPACE}*(?:_|[^\w{SPACE}])+|{SPACE}+")
 CROSSING = re.compile(r"[^\W_][\W_]")
-CHUNK_CHARS = 600_000
+CHUNK_CHARS = 150_000  # of different words that are searched at a time
+SLICE_CHARS = 2_000_000  # of texts whose words are held at a time
 LONG_WORD = 48
 NO_RANK = np.int64(1) << 40
 
@@ -181,6 +182,16 @@ class PieceTable:
 
     def encode(self, texts: Iterable[str | None]) -> pa.ListArray:
         """Ids of each text: spaces become marks and one is put in front."""
+        out, held, chars = [], [], 0
+        for text in texts:
+            held.append(text)
+            chars += len(text or "")
+            if chars >= SLICE_CHARS:
+                out.append(self._encode_slice(held))
+                held, chars = [], 0
+        return pa.concat_arrays([*out, self._encode_slice(held)])
+
+    def _encode_slice(self, texts: list[str | None]) -> pa.ListArray:
         seen: defaultdict[str, int] = defaultdict(count().__next__)
         rows = [np.fromiter(map(seen.__getitem__, self.words.findall(SPACE + t.replace(" ", SPACE))), np.int32) if t else
                 np.zeros(0, np.int32) for t in texts]
