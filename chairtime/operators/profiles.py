@@ -92,16 +92,14 @@ def attach_profiles(df: DataFrame, doctor: DataFrame, clinic: DataFrame) -> Data
 def rank_in_day(df: DataFrame, entity: str, ts: str, tie: str) -> DataFrame:
     """1-based rank within (entity, date of ts) by ts then ``tie``.
 
-    Rows without an entity or time get rank null and first case 0; they are kept
-    out of the window so that the many rows without a dentist do not form one
-    giant window partition.
+    Rows without an entity or time get rank null and first case 0. In the window each
+    of them has a key of its own, so that the many rows without a dentist do not form
+    one giant window partition.
     """
     ok = F.col(entity).isNotNull() & F.col(ts).isNotNull()
-    ranked = (df.filter(ok).withColumn(
-        "appointment_rank_in_day",
-        F.row_number().over(Window.partitionBy(entity, F.to_date(ts)).orderBy(ts, tie)).cast("int")))
-    rest = df.filter(~ok).withColumn("appointment_rank_in_day", F.lit(None).cast("int"))
-    out = ranked.unionByName(rest)
+    alone = F.concat(F.lit("\u0000"), F.xxhash64(tie).cast("string"))
+    w = Window.partitionBy(F.when(ok, F.col(entity).cast("string")).otherwise(alone), F.to_date(ts)).orderBy(ts, tie)
+    out = df.withColumn("appointment_rank_in_day", F.when(ok, F.row_number().over(w)).cast("int"))
     return (out.withColumn("has_dentist_id", F.col(entity).isNotNull().cast("int"))
                .withColumn("is_first_case", F.coalesce((F.col("appointment_rank_in_day") == 1).cast("int"), F.lit(0))))
 

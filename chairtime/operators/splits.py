@@ -24,6 +24,20 @@ def month_split(df: DataFrame, train_max: str = TRAIN_MAX_MONTH, test_month: str
     return out
 
 
+def quarantine(visits: DataFrame, max_null_treatments: float = 0.02, shortest: int = 5, longest: int = 180) -> DataFrame:
+    """Add ``status`` (``stored`` or ``quarantined``) and ``reason``: ``batch`` for every visit
+    of a month with too many missing treatments, else ``duration`` for a booked length out of
+    range. A missing length passes."""
+    batches = (visits.groupBy(F.col("appt_year_month").alias("_batch"))
+               .agg((F.avg(F.col("treatment").isNull().cast("double")) > max_null_treatments).alias("_bad")))
+    length = F.col("scheduled_duration_min")
+    reason = F.when(F.col("_bad"), "batch").when((length < shortest) | (length > longest), "duration")
+    return (visits.join(batches, F.col("appt_year_month").eqNullSafe(F.col("_batch")), "left")
+            .withColumn("reason", reason)
+            .withColumn("status", F.when(F.col("reason").isNull(), "stored").otherwise("quarantined"))
+            .drop("_batch", "_bad"))
+
+
 def chrono_split(df: DataFrame, ts_text: str = "check_in_time") -> DataFrame:
     """Older split by check-in day, any year: January-March train, 1-15 April
     validation, 16-30 April test; other days dropped."""

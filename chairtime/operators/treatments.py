@@ -49,6 +49,17 @@ def class_encoding(aliases: DataFrame) -> DataFrame:
     return classes.withColumn("code", (F.row_number().over(Window.orderBy("class_name")) - 1).cast("long"))
 
 
+def class_aliases(aliases: DataFrame) -> DataFrame:
+    """The dictionary by class: its position from 0 and its aliases as written, in
+    dictionary order (those without a place last). A class without aliases has an empty list."""
+    placed = F.struct(F.col("alias_order").isNull().alias("last"), "alias_order", "alias")
+    listed = F.array_sort(F.collect_list(F.when(F.col("alias").isNotNull(), placed)))
+    classes = aliases.groupBy("class_name").agg(F.min("class_order").alias("_first"), listed.alias("_aliases"))
+    position = F.row_number().over(Window.orderBy(F.col("_first").asc_nulls_last(), "class_name")) - 1
+    return classes.select("class_name", position.cast("int").alias("position"),
+                          F.transform("_aliases", lambda a: a["alias"]).alias("aliases"))
+
+
 def distinct_texts(df: DataFrame, text_col: str = "treatment") -> DataFrame:
     return df.select(F.col(text_col).alias("treatment")).filter(F.col("treatment").isNotNull()).distinct()
 

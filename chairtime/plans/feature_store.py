@@ -243,32 +243,56 @@ def feature_stats(spark: SparkSession, root: str) -> DataFrame:
     return st.feature_stats(train, fe.FEATURES, unknown_code(spark, root))
 
 
-def build_feature_store(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Split, fit on train only, write matrices, lookups and statistics; return
-    the written matrices."""
-    out_dir = out_dir or run_dir(spark, "feature_store")
-    v = require_rows(visits(spark, root), "visit_records")
-    al = require_rows(aliases(spark, root), "treatment_aliases")
-    split = sp.month_split(fe.leakage_guard(v))
-    doctor, clinic = fitted_profiles(split.filter(F.col("split") == "train"))
-    lookup, codes = tm.alias_lookup(al), tm.class_encoding(al)
-    store.write_lookup(doctor, "entity_id", f"{out_dir}/doctor_profile")
-    store.write_lookup(clinic, "entity_id", f"{out_dir}/clinic_profile")
-    store.write_lookup(lookup, "alias_key", f"{out_dir}/treatment_dictionary")
-    store.write_lookup(codes, "class_name", f"{out_dir}/treatment_encoding")
-    schema = store.lookup_schema(doctor, "entity_id")
-    m = mx.feature_matrix(split, store.read_lookup(spark, f"{out_dir}/doctor_profile", "entity_id", schema),
-                          store.read_lookup(spark, f"{out_dir}/clinic_profile", "entity_id", schema),
-                          al, extra=("split",))
+def fitted_lookups(train: DataFrame, al: DataFrame) -> dict[str, tuple[str, DataFrame]]:
+    """What serving needs besides the model, by file name: its key column and its table."""
+    doctor, clinic = fitted_profiles(train)
+    return {"doctor_profile": ("entity_id", doctor), "clinic_profile": ("entity_id", clinic),
+            "treatment_dict": ("class_name", tm.class_aliases(al)),
+            "treatment_encoding": ("class_name", tm.class_encoding(al))}
+
+
+def save_lookups(train: DataFrame, al: DataFrame, out_dir: str, allow_empty: bool = False) -> dict[str, DataFrame]:
+    """Write each fitted lookup as keyed JSON and return the tables read back."""
+    saved = {}
+    for name, (key, fitted) in fitted_lookups(train, al).items():
+        store.write_lookup(fitted, key, f"{out_dir}/{name}")
+        saved[name] = store.read_lookup(train.sparkSession, f"{out_dir}/{name}", key,
+                                        store.lookup_schema(fitted, key), allow_empty)
+    return saved
+
+
+def feature_store_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every entry of the saved lookups as read back; fails if one differs from what was fitted."""
+    out_dir = out_dir or run_dir(spark, "lookups")
+    train = pr.training_rows(visits(spark, root))
+    saved = save_lookups(train, aliases(spark, root), out_dir)
+    out = None
+    for name, (key, fitted) in fitted_lookups(train, aliases(spark, root)).items():
+        differing = (fitted.withColumn("_n", F.lit(1)).unionByName(saved[name].withColumn("_n", F.lit(-1)))
+                     .groupBy(*fitted.columns).agg(F.sum("_n").alias("_n")).filter(F.col("_n") != 0))
+        found = differing.first()
+        if found is not None:
+            raise ValueError(f"{name} at {out_dir} differs from the fitted table, for example in {found[key]!r}")
+        entries = saved[name].withColumnRenamed(key, "entry").withColumn("artifact", F.lit(name))
+        out = entries if out is None else out.unionByName(entries, allowMissingColumns=True)
+    return out.select("artifact", "entry", "median_duration", "pct_long", "case_count", "position", "aliases", "code")
+
+
+def write_feature_store(split: DataFrame, al: DataFrame, out_dir: str, allow_empty: bool = False) -> DataFrame:
+    """Fit on the train side of ``split``, write matrices, lookups and statistics; return
+    the written matrices. A side without rows is an error unless ``allow_empty``."""
+    spark = split.sparkSession
+    saved = save_lookups(split.filter(F.col("split") == "train"), al, out_dir, allow_empty)
+    m = mx.feature_matrix(split, saved["doctor_profile"], saved["clinic_profile"], al, extra=("split",))
     m = m.select("split", KEY, *fe.FEATURES, "scheduled_duration_min", fe.LABEL)
     store.write_matrix(m, f"{out_dir}/matrix")
-    written = store.read_matrix(spark, f"{out_dir}/matrix")
-    for side in ("train", "test"):
-        require_rows(written.filter(F.col("split") == side), f"{side} matrix")
-    code = codes.filter(F.col("class_name") == tm.UNKNOWN).select("code").scalar()
+    written = store.read_matrix(spark, f"{out_dir}/matrix", m.schema if allow_empty else None)
+    code = saved["treatment_encoding"].filter(F.col("class_name") == tm.UNKNOWN).select("code").scalar()
     by_split = None
     for side in ("train", "test"):
-        s = st.feature_stats(written.filter(F.col("split") == side), fe.FEATURES, code).withColumn("split", F.lit(side))
+        rows = written.filter(F.col("split") == side)
+        s = st.feature_stats(rows if allow_empty else require_rows(rows, f"{side} matrix"), fe.FEATURES, code)
+        s = s.withColumn("split", F.lit(side))
         by_split = s if by_split is None else by_split.unionByName(s)
     by_split.write.mode("errorifexists").parquet(f"{out_dir}/feature_stats")
     rate = (written.filter(F.col("split") == "train")
@@ -278,6 +302,38 @@ def build_feature_store(spark: SparkSession, root: str, out_dir: str | None = No
     return written
 
 
+def build_feature_store(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Split, fit on train only, write matrices, lookups and statistics; return
+    the written matrices."""
+    v = require_rows(visits(spark, root), "visit_records")
+    al = require_rows(aliases(spark, root), "treatment_aliases")
+    return write_feature_store(sp.month_split(fe.leakage_guard(v)), al, out_dir or run_dir(spark, "feature_store"))
+
+
+def screened_feature_store(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The feature store of the visits that pass the checks of their monthly batch.
+
+    All visits are written under ``screened`` by ``status``, quarantined ones with their
+    reason, and the checks of each batch beside them. Returns the visits of both splits;
+    quarantined ones have no features.
+    """
+    out_dir = out_dir or run_dir(spark, "screened_feature_store")
+    checks = batch_expectations(spark, root)
+    checks.write.mode("errorifexists").parquet(f"{out_dir}/batch_checks")
+    failed = spark.read.schema(checks.schema).parquet(f"{out_dir}/batch_checks").filter("NOT passed")
+    log.info("batches that fail a check: %s", [(r.batch, r.check_name, r.observed) for r in failed.collect()])
+
+    screened = sp.quarantine(fe.leakage_guard(visits(spark, root)))
+    screened.write.mode("errorifexists").partitionBy("status").parquet(f"{out_dir}/screened")
+    screened = sp.month_split(spark.read.schema(screened.schema).parquet(f"{out_dir}/screened"), check=False)
+    stored = write_feature_store(screened.filter(F.col("status") == "stored").drop("status", "reason"),
+                                 aliases(spark, root), out_dir, allow_empty=True)
+    held = screened.filter(F.col("status") == "quarantined").select(KEY, "split", "status", "reason")
+    out = stored.withColumns({"status": F.lit("stored"), "reason": F.lit(None).cast("string")})
+    return out.unionByName(held, allowMissingColumns=True).select(
+        KEY, "split", "status", "reason", *fe.FEATURES, "scheduled_duration_min", fe.LABEL)
+
+
 def top_values(spark: SparkSession, root: str) -> DataFrame:
     return st.top_values(visits(spark, root), ("treatment", "tooth_no", "surfaces", "clinic_pseudo_id",
                                                "dentist_pseudo_id"))

@@ -16,6 +16,8 @@ from chairtime.operators import features as fe
 from chairtime.operators import privacy as pv
 from chairtime.operators import profiles as pr
 from chairtime.operators import splits as sp
+from chairtime.operators.workload import day_workload
+from chairtime.plans.feature_store import write_feature_store
 from chairtime.session import run_dir
 from chairtime.sources import store
 from chairtime.sources.csv_files import merge_csv
@@ -126,6 +128,39 @@ def anonymize_exports(spark: SparkSession, root: str, key: bytes | None = None,
     return written
 
 
+def exports_to_feature_store(spark: SparkSession, root: str, key: bytes | None = None, k: int = 5,
+                             out_dir: str | None = None) -> DataFrame:
+    """Raw exports -> train and test matrices in one run.
+
+    The anonymized visits in between, with those that name no dentist and with each visit's
+    place in the dentist's day, are written under ``visits``; the rows left by each step
+    beside them. A split that k-anonymity empties is no error.
+    """
+    out_dir = out_dir or run_dir(spark, "exports_to_feature_store")
+    obs = {n: Observation(n) for n in ("merged", "deduplicated", "k_anonymous")}
+
+    def stage(shaped: DataFrame) -> DataFrame:
+        shaped.write.mode("errorifexists").parquet(f"{out_dir}/shaped")
+        return spark.read.schema(shaped.schema).parquet(f"{out_dir}/shaped")
+
+    table = pv.anonymize(exports(spark, root), key or ps.new_key(), k=k, drop_null_dentist=False, observe=obs,
+                         stage=stage, day_ranks=True)
+    table.write.mode("errorifexists").partitionBy("appt_year_month").parquet(f"{out_dir}/visits")
+    counts = [(n, int(o.get.get("rows", 0))) for n, o in obs.items()]
+    log.info("rows kept per step: %s", counts)
+    spark.createDataFrame(counts, "step string, rows long").coalesce(1).write.mode("errorifexists") \
+        .parquet(f"{out_dir}/step_counts")
+    visits = spark.read.schema(table.schema).parquet(f"{out_dir}/visits")
+    split = sp.month_split(fe.leakage_guard(visits), check=False)
+    return write_feature_store(split, read_table(spark, root, "treatment_aliases"), out_dir, allow_empty=True)
+
+
+def dentist_day_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Booked, double-booked, idle and overrun minutes of each dentist's days."""
+    return day_workload(pv.dedup_keep_last(
+        exports(spark, root).select("appointment_id", *pv.EXPORT_ORDER, "license_no", *pv.TIME_COLUMNS), amount_col=None))
+
+
 # ---- older raw-export feature path -------------------------------------------------
 
 def actual_and_scheduled(df: DataFrame) -> DataFrame:

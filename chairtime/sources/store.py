@@ -17,7 +17,10 @@ def write_matrix(df: DataFrame, path: str, partition_by: str | None = "split") -
     w.parquet(path)
 
 
-def read_matrix(spark: SparkSession, path: str) -> DataFrame:
+def read_matrix(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The matrix at ``path``. An empty one is an error, unless its ``schema`` is given."""
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
     df = spark.read.parquet(path)
     if df.isEmpty():
         raise EmptyInputError(f"feature matrix at {path} is empty")
@@ -33,10 +36,11 @@ def write_lookup(df: DataFrame, key: str, path: str) -> None:
     out.write.mode("errorifexists").text(path)
 
 
-def read_lookup(spark: SparkSession, path: str, key: str, value_schema: T.StructType) -> DataFrame:
+def read_lookup(spark: SparkSession, path: str, key: str, value_schema: T.StructType,
+                allow_empty: bool = False) -> DataFrame:
     """Inverse of :func:`write_lookup` with the declared schema of the values."""
     raw = spark.read.text(path)
-    if raw.isEmpty():
+    if not allow_empty and raw.isEmpty():
         raise EmptyInputError(f"lookup at {path} is empty")
     parsed = raw.select(F.from_json("value", T.MapType(T.StringType(), value_schema)).alias("m"))
     return parsed.select(F.explode("m").alias(key, "_v")).select(key, "_v.*")
