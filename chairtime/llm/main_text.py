@@ -12,7 +12,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from hashlib import blake2b
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,11 +25,21 @@ from chairtime.session import run_dir
 
 MIN_PAGES, MIN_SHARE = 8, 0.5
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
-    r"|<[!?][^>]*>", re.S | re.I)
+
+
+def _tokens(inside: str) -> re.Pattern:
+    """Comments, elements without text, tags, declarations, and a ``<`` that begins none of
+    them. ``inside`` lists what a tag cannot hold outside and inside quotes."""
+    return re.compile(
+        r"<!--.*?(?:-->|\Z)"
+        rf"|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^{inside}>]*+>.*?(?:</\1\s*+>|\Z)"
+        rf"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^{inside}>"']|"[^{inside}"]*+"|'[^{inside}']*+')*+)>"""
+        rf"|<[!?][^{inside}>]*+>|<(?=[!?/a-zA-Z])", re.S | re.I)
+
+
+# Once a tag has no end on the whole page, later ones may not run past the next "<", which
+# keeps the search linear on pages of broken markup.
+TOKEN, BROKEN = _tokens(""), _tokens("<")
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose end tag may be missing, with those that a new one closes.
@@ -52,16 +65,16 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
     return any(words and ROLES.issuperset(words) for words in names)
 
 
-def _mark(tag: str, around: list[list], named: bool) -> str:
-    """What marks the content of an element that is not left out: ``main``, ``article``, or
-    for an article in boilerplate ``spare``, with ``main`` around it ``spare in main``."""
-    out, mark = (around[-1][2], around[-1][3]) if around else (False, "")
+def _mark(tag: str, out: bool, mark: str, in_main: bool, named: bool) -> str:
+    """What marks the content of an element that is not left out, given its parent's state:
+    ``main``, ``article``, or for an article in boilerplate ``spare``, with ``main`` around it
+    ``spare in main``."""
     if tag == "main":
         return "main"
     if tag != "article":
         return mark
     if out or named or mark.startswith("spare"):
-        return "spare in main" if any(e[0] == "main" for e in around) else "spare"
+        return "spare in main" if in_main else "spare"
     return "article"
 
 
@@ -72,85 +85,125 @@ def _kept(marks: set[str]) -> tuple[str, ...]:
     return ("main", "spare in main") if marks & {"main", "spare in main"} else ("", "spare")
 
 
-def parse(page: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
-    """The blocks of possible main text, each with the hashes of the subtrees whose
-    removal deletes it, and the hashes of all subtrees that may be template."""
-    stack: list[list] = []  # tag, start of its content, whether left out, its mark, blocks before it
-    blocks: list[list] = []  # text, hashes, mark
-    hashes: list[int] = []
+class _Element(NamedTuple):
+    tag: str
+    out: bool  # left out by its name
+    mark: str
+    before: int  # blocks before it
+    block: int  # place of the nearest element that is not inline, itself included
+    content: list[str]  # text and tags, with hashes for the elements in it; inline ones share their parent's
+
+
+def parse(page: str) -> tuple[list[str], list[tuple[int, int, int]]]:
+    """The blocks of possible main text, and for every subtree that may be template its
+    hash and the first and last (exclusive) of the blocks that its removal deletes.
+    Time and result grow with the length of the page, however deep its elements are."""
+    top = _Element("", False, "", 0, 0, [])
+    stack, open_tags = [top], Counter()
+    blocks: list[tuple[str, str]] = []  # text, mark
+    subtrees: list[tuple[int, int, int]] = []
     parts: list[str] = []
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks.append([text, [], stack[-1][3] if stack else ""])
+            blocks.append((text, stack[-1].mark))
 
-    def close(n: int, end: int) -> None:
-        """Close the open elements from number ``n`` on; their content ends at ``end``."""
+    def close(n: int) -> None:
+        """Close the open elements from number ``n`` on."""
         while len(stack) > n:
-            tag, start, _, mark, before = stack[-1]
-            if tag not in INLINE:
+            e = stack[-1]
+            if e.tag not in INLINE:
                 close_block()
-                if tag not in ("html", "body", "head") and (not mark or (tag, mark) == ("article", "spare")):
-                    own = blake2b(f"{tag} {page[start:end].strip()}".encode(), digest_size=8)
-                    hashes.append(int.from_bytes(own.digest(), "little", signed=True))
-                    for block in blocks[before:]:
-                        if block[2] in ("", "spare"):
-                            block[1].append(hashes[-1])
+                own = blake2b(f"{e.tag} {''.join(e.content).strip()}".encode("utf-8", "surrogatepass"), digest_size=8)
+                if e.tag not in ("html", "body", "head") and (not e.mark or (e.tag, e.mark) == ("article", "spare")):
+                    subtrees.append((int.from_bytes(own.digest(), "little", signed=True), e.before, len(blocks)))
+                stack[-2].content.append(own.hexdigest())
+            open_tags[e.tag] -= 1
             stack.pop()
 
-    at = 0
-    for m in TOKEN.finditer(page):
-        if m.start() > at and not (stack and stack[-1][2]):
-            parts.append(page[at:m.start()])
+    def text(piece: str) -> None:
+        stack[-1].content.append(piece)
+        if not stack[-1].out:
+            parts.append(piece)
+
+    at, token = 0, TOKEN
+    while m := token.search(page, at):
+        text(page[at:m.start()])
         at = m.end()
-        tag = (m[3] or "").lower()
-        if not tag:
+        if m[0] == "<":
+            text("<")
+            token = BROKEN
             continue
+        tag = (m[3] or "").lower()
         if m[2]:
-            for n in range(len(stack) - 1, -1, -1):
-                if stack[n][0] == tag:
-                    close(n, m.start())
-                    break
+            if open_tags[tag] > 0:
+                close(next(n for n in range(len(stack) - 1, 0, -1) if stack[n].tag == tag))
             continue
-        if tag in VOID:
+        if not tag or tag in VOID:
+            stack[-1].content.append(m[0])
             if tag in ("br", "hr"):
                 parts.append(" ")
             continue
-        ended = CLOSES.get(tag, set()) | ({"p"} if tag in ENDS_P else set())
-        for n in range(len(stack) - 1, -1, -1) if ended else ():
-            if stack[n][0] in ended:
-                close(n, m.start())
-                break
-            if stack[n][0] not in INLINE:
-                break
+        if stack[stack[-1].block].tag in CLOSES.get(tag, set()) | ({"p"} if tag in ENDS_P else set()):
+            close(stack[-1].block)
         if tag not in INLINE:
             close_block()
-        named = _is_boilerplate(tag, m[4], bool(stack and stack[-1][3]))
-        out = tag not in ("article", "main") and (named or bool(stack and stack[-1][2]))
-        stack.append([tag, m.end(), out, "" if out else _mark(tag, stack, named), len(blocks)])
-    if not (stack and stack[-1][2]):
-        parts.append(page[at:])
-    close(0, len(page))
+        around = stack[-1]
+        around.content.append(m[0])
+        named = _is_boilerplate(tag, m[4], bool(around.mark))
+        out = tag not in ("article", "main") and (named or around.out)
+        mark = "" if out else _mark(tag, around.out, around.mark, open_tags["main"] > 0, named)
+        inline = tag in INLINE
+        stack.append(_Element(tag, out, mark, len(blocks), around.block if inline else len(stack),
+                              around.content if inline else []))
+        open_tags[tag] += 1
+    text(page[at:])
+    close(1)
     close_block()
-    kept = _kept({mark for _, _, mark in blocks})
-    return [(text, found) for text, found, mark in blocks if mark in kept], sorted(set(hashes))
+    kept = _kept({mark for _, mark in blocks})
+    if "" not in kept:  # nothing in a marked article is template
+        subtrees = [(own, 0, 0) for own, _, _ in subtrees]
+    return [block for block, mark in blocks if mark in kept], sorted(set(subtrees))
+
+
+SUBTREES = pa.list_(pa.struct([("part", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))
 
 
 def parsed(page: Column) -> Column:
-    @F.arrow_udf("struct<blocks:array<struct<text:string,parts:array<bigint>>>,parts:array<bigint>>")
+    @F.arrow_udf("struct<blocks:array<string>,subtrees:array<struct<part:bigint,first:int,last:int>>>")
     def read(column: pa.Array) -> pa.Array:
         rows = []
         for cell in column:
-            blocks, parts = parse(cell.as_py() or "")
-            rows.append({"blocks": [{"text": t, "parts": p} for t, p in blocks], "parts": parts})
-        return pa.array(rows, pa.struct([("blocks", pa.list_(pa.struct([("text", pa.string()), ("parts", pa.list_(pa.int64()))]))),
-                                         ("parts", pa.list_(pa.int64()))]))
+            blocks, subtrees = parse(cell.as_py() or "")
+            rows.append({"blocks": blocks, "subtrees": [dict(zip(("part", "first", "last"), t, strict=True)) for t in subtrees]})
+        return pa.array(rows, pa.struct([("blocks", pa.list_(pa.string())), ("subtrees", SUBTREES)]))
 
     return read(page)
 
 
+def without(blocks: Column, subtrees: Column, gone: Column) -> Column:
+    """The blocks that stand in no subtree of ``gone``; null where ``gone`` is."""
+    @F.arrow_udf("array<string>")
+    def cut(texts: pa.Array, trees: pa.Array, parts: pa.Array) -> pa.Array:
+        rows = []
+        for page, found, template in zip(texts, trees, parts, strict=True):
+            if not template.is_valid:
+                rows.append(None)
+                continue
+            template, page = set(template.as_py()), page.as_py()
+            depth = [0] * (len(page) + 1)
+            for tree in found.as_py():
+                if tree["part"] in template:
+                    depth[tree["first"]] += 1
+                    depth[tree["last"]] -= 1
+            rows.append([block for block, inside in zip(page, accumulate(depth)) if not inside])
+        return pa.array(rows, pa.list_(pa.string()))
+
+    return cut(*[F.when(gone.isNotNull(), c) for c in (blocks, subtrees)], gone)
+
+
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
               min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """``<id_col>, <url_col>, text`` for each row of ``pages``: the blocks of its main text
@@ -163,18 +216,18 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     spark, folder = pages.sparkSession, run_dir(pages.sparkSession, "main_text")
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     read = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), parsed(F.col(html_col)).alias("p"))
-    print_of = F.xxhash64("host", F.transform("p.blocks", lambda b: b.text))
+    print_of = F.xxhash64("host", "p.blocks")
     read.select("id", "url", "host", print_of.alias("page"), "p.*").write.parquet(f"{folder}/parsed")
     read = spark.read.parquet(f"{folder}/parsed")
 
-    seen = read.select("host", "page", F.explode("parts").alias("part")).distinct()
+    seen = read.select("host", "page", F.explode("subtrees.part").alias("part")).distinct()
     often = seen.groupBy("host", "part").count().filter(F.col("count") >= min_pages)
     sizes = read.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages")).filter(F.col("pages") >= min_pages)
     template = often.join(sizes, "host").filter(F.col("count") >= min_share * F.col("pages")).select("host", "part")
-    inside = read.select("host", "page", F.explode(F.array_distinct(F.flatten(F.transform("blocks", lambda b: b.parts)))).alias("part"))
+    inside = read.select("host", "page", F.inline("subtrees")).filter("first < last").select("host", "page", "part")
     gone = inside.distinct().join(template, ["host", "part"]).groupBy("page").agg(F.collect_set("part").alias("gone"))
     gone.write.parquet(f"{folder}/template")  # its size is then known, and decides how it is joined
-    left = lambda b: F.col("gone").isNull() | ~F.arrays_overlap(b.parts, F.col("gone"))
+    left = without(F.col("blocks"), F.col("subtrees"), F.col("gone"))
     return read.join(spark.read.parquet(f"{folder}/template"), "page", "left").select(
         F.col("id").alias(id_col), F.col("url").alias(url_col),
-        F.array_join(F.transform(F.filter("blocks", left), lambda b: b.text), " ").alias("text"))
+        F.array_join(F.coalesce(left, "blocks"), " ").alias("text"))

@@ -1,5 +1,7 @@
 """Vector and page operators, and the pipeline, on small rows made up for the tests."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -118,7 +120,20 @@ def test_nothing_in_a_marked_article_is_template(spark):
     ("<div>Story</div><aside><article>Teaser</article></aside>", "Story Teaser"),
 ])
 def test_names_that_leave_an_element_out(body, text):
-    assert " ".join(block for block, _ in main_text.parse(page(body))[0]) == text
+    assert " ".join(main_text.parse(page(body))[0]) == text
+
+
+@pytest.mark.parametrize("piece", [
+    "<div>x", "<a ", "<a '", '<p "<b>', "<!", "<script ", "<div></b>", "<b><div></div>", "<nav><article>", "<li><b>", "</", "<svg></svg "])
+def test_a_megabyte_of_broken_markup_takes_seconds(piece):
+    start = time.perf_counter()
+    main_text.parse("<p>Start</p>" + piece * (1_000_000 // len(piece)))
+    assert time.perf_counter() - start < 30
+
+
+def test_a_tag_without_end_is_text():
+    assert main_text.parse("<p>1 <b and</p><p>2</p> 3 <i")[0] == ["1", "2", "3 <i"]
+    assert main_text.parse("<p>One</p><a href='x <p>two</p>")[0] == ["One", "<a href='x", "two"]
 
 
 def test_pipeline_stages(spark, data_dir):
