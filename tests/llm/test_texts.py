@@ -44,6 +44,29 @@ def test_license_phrases_and_notices(spark):
     assert [r.labels for r in notice_rows] == [["mit"], []]
 
 
+def test_notices_do_not_depend_on_other_templates(spark):
+    rng = random.Random(SEED)
+    notices = license_scan.NOTICES
+    bsd = next(n for n, label in notices.items() if label == "bsd").split()
+    spread = " ".join(w + " filler" * 6 for w in bsd)
+    texts = [spread, "x " * 45 + " ".join(bsd), " ".join(rng.sample(bsd, len(bsd))), *ODD]
+    texts += [" ".join(rng.choice(bsd) if rng.random() < 0.8 else "x" for _ in range(n)) for n in (20, 60, 300) for _ in range(8)]
+    long = " ".join(f"term{k}" for k in range(400))
+    alone = license_scan.license_scan(rows(spark, texts)).collect()
+    more = license_scan.license_scan(rows(spark, [*texts, "a " * 90 + long]), notices={**notices, long: "long"}).collect()
+    assert {r.doc_id: r for r in more if r.doc_id < len(texts)} == {r.doc_id: r for r in alone}
+    assert next(r.labels for r in more if r.doc_id == len(texts)) == ["long"]
+
+    def holds(text, notice):
+        """By brute force: 80 % of the notice's words in one of the blocks of 64 words."""
+        found, asked = re.findall(license_scan.WORD, (text or "").lower()), set(notice.split())
+        return any(len(asked & set(found[k:k + 64])) >= 0.8 * len(asked) for k in range(0, len(found), 32))
+
+    for r in alone:
+        assert r.labels == sorted({label for n, label in notices.items() if holds(texts[r.doc_id], n)} | set(r.phrase_labels))
+    assert [r.labels for r in sorted(alone)[:3]] == [[], ["bsd"], ["bsd"]]
+
+
 def test_license_scan_of_no_rows(spark):
     assert license_scan.license_scan(rows(spark, ["x"]).limit(0)).count() == 0
 
