@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from chairtime.operators import alerts as al
 from chairtime.plans import monitoring as mo
 from chairtime.sources.tables import SCHEMAS
 from chairtime.streaming import alerts as sa
@@ -50,6 +51,27 @@ def test_alert_stream_equals_batch(spark, data_dir):
     assert_same(streamed, batch, list(batch.columns))
 
 
+def test_alert_stream_equals_batch_when_baselines_come_late_or_early(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    src, out = tempfile.mkdtemp(prefix="chairtime-src-"), tempfile.mkdtemp(prefix="chairtime-out-")
+    g = spark.read.schema(SCHEMAS["gauge_samples"]).parquet(f"{root}/gauge_samples.parquet")
+    cuts = g.agg(F.expr("percentile_approx(unix_seconds(sampled_at), array(0.3, 0.6))")).first()[0]
+    third = F.when(F.unix_seconds("sampled_at") <= cuts[0], 0).when(F.unix_seconds("sampled_at") <= cuts[1], 1).otherwise(2)
+    base = F.col("metric").endswith("_baseline")
+    # The first third's baselines come a delivery later than its metrics, the last third's one earlier.
+    delivery = F.when(base & (third == 0), 1).when(base & (third == 2), 1).otherwise(third)
+    for k in range(3):
+        g.filter(delivery == k).write.mode("append").parquet(f"{src}/gauge_samples.parquet")
+        sa.start(spark, src, out)
+        if k == 0:
+            seen = g.filter(delivery == 0)
+            assert_same(sa.resolved_episodes(spark, f"{out}/episodes").toPandas(), al.alert_episodes(seen).toPandas(),
+                        sa.EPISODE_SCHEMA.fieldNames())
+    batch = mo.evaluate_alerts(spark, root).toPandas()
+    assert "MacroF1Drop" in set(batch.rule)
+    assert_same(sa.resolved_episodes(spark, f"{out}/episodes").toPandas(), batch, list(batch.columns))
+
+
 def test_monitoring_stream_equals_batch(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     src = tempfile.mkdtemp(prefix="chairtime-src-")
