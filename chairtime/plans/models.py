@@ -12,6 +12,7 @@ import json
 import logging
 from urllib.parse import unquote
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,9 +110,12 @@ def train_forest(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     coded = tr.label_codec(split, fe.LABEL)
     cat = ("clinic_pseudo_id", "dentist_pseudo_id", "treatment")
     num = ("total_amount", "appt_day_of_week", "appt_hour_bucket", "tooth_count")
-    model = tr.train_forest(coded.filter((F.col("split") == "train") & F.col(fe.LABEL).isNotNull()), cat, num, seed=seed)
-    model.write().save(f"{run_dir(spark, 'forest')}/model")
-    out = tr.forest_predict(model, coded.filter(F.col("split") == "holdout"), cat, num)
+    train = coded.filter((F.col("split") == "train") & F.col(fe.LABEL).isNotNull())
+    out_dir = run_dir(spark, "forest")
+    tr.train_forest(train, cat, num, seed=seed).write().save(f"{out_dir}/model")
+    tr.known_categories(train, cat).write.parquet(f"{out_dir}/categories")
+    out = tr.forest_predict(PipelineModel.load(f"{out_dir}/model"), coded.filter(F.col("split") == "holdout"), cat, num,
+                            spark.read.parquet(f"{out_dir}/categories"))
     return out.select(KEY, fe.LABEL, "predicted_slot", "probabilities")
 
 

@@ -194,9 +194,9 @@ class GateFailed(RuntimeError):
 
 
 def regression_gate(spark: SparkSession, root: str, version: str = CHALLENGER,
-                    baseline_f1: float = 0.4059, require_pass: bool = False) -> DataFrame:
-    """The gate row for ``version``; with ``require_pass`` the run fails when the
-    gate does not pass (as a retrain pipeline step would)."""
+                    baseline_f1: float = 0.4059, require_pass: bool = True) -> DataFrame:
+    """The gate row for ``version``. The run fails when the gate does not pass, which stops
+    a retraining pipeline; without ``require_pass`` the row only says so."""
     metrics = ev.slot_metrics(labelled_slots(spark, root), "actual_slot", "predicted_slot", by=("model_version",))
     gate = ev.regression_gate(metrics, version, baseline_f1)
     if require_pass:

@@ -40,9 +40,10 @@ def _parts(out_dir: str) -> dict[str, str]:
 
 
 def start(spark: SparkSession, root: str, out_dir: str, service: bool = False, every: str = "15 seconds"):
-    """Land outcomes, then fold each log batch into the partials and append the
-    refreshed snapshot, with its time and batch id, to the metric history."""
-    parts, history = _parts(out_dir), f"{out_dir}/history"
+    """Land outcomes and fold each log batch into the partials. Every batch of either
+    appends the refreshed snapshot, with its time and batch id, to its metric history:
+    ``history`` for log rows and ``history_outcomes`` for outcomes."""
+    parts = _parts(out_dir)
     unknown = spark.createDataFrame([(None,)], "x int").select(fs.unknown_code(spark, root)).first()[0]
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -55,10 +56,13 @@ def start(spark: SparkSession, root: str, out_dir: str, service: bool = False, e
                              F.count_if(F.col("appt_hour_bucket") == -1).alias("night_rows")),
                     parts["sentinels"], batch_id)
         write_batch(batch.groupBy("predicted_slot").agg(F.count(F.lit(1)).alias("rows")), parts["slots"], batch_id)
+        refresh("history", batch_id)
+
+    def refresh(history: str, batch_id: int) -> None:
         write_batch(latest_snapshot(spark, root, out_dir).withColumn("as_of", F.current_timestamp()),
-                    history, batch_id)
+                    f"{out_dir}/{history}", batch_id)
 
-    q_out = so.start(spark, root, out_dir, service)
+    q_out = so.start(spark, root, out_dir, service, lambda batch_id: refresh("history_outcomes", batch_id))
     q_log = run(stream_table(spark, root, "prediction_log").writeStream.foreachBatch(process),
                 f"{out_dir}/checkpoint_log", service, every)
     return q_out, q_log

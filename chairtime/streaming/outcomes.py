@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,11 +22,14 @@ def received_outcomes(spark: SparkSession, path: str) -> DataFrame:
     return rows.drop(BATCH_COL).dropDuplicates(["arrival_seq"])
 
 
-def start(spark: SparkSession, root: str, out_dir: str, service: bool = False):
+def start(spark: SparkSession, root: str, out_dir: str, service: bool = False,
+          landed: Callable[[int], None] = lambda batch_id: None):
+    """Land outcome reports; ``landed`` is called after each batch."""
     path = f"{out_dir}/outcomes"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, path, batch_id)
+        landed(batch_id)
 
     return run(stream_table(spark, root, "outcome_events").writeStream.foreachBatch(process),
                f"{out_dir}/checkpoint_outcomes", service)

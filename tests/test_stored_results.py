@@ -3,10 +3,11 @@
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from chairtime.operators import features, training, treatments
-from chairtime.plans import models
+from chairtime.plans import models, monitoring
 from chairtime.session import committed
 from chairtime.streaming.common import read_batches, write_batch
 from tests import conftest
@@ -74,3 +75,21 @@ def test_forest_scores_every_holdout_row(spark, data_dir):
     right = labelled.select(F.avg((F.col("predicted_slot") == F.col(features.LABEL)).cast("int"))).first()[0]
     most = labelled.groupBy(features.LABEL).count().agg(F.max("count")).first()[0] / labelled.count()
     assert right >= most - 0.02
+
+
+def test_categories_unknown_to_the_forest_have_no_column(spark):
+    train = spark.createDataFrame([("a", None), ("b", "x")], "clinic string, dentist string")
+    known = training.known_categories(train, ("clinic", "dentist"))
+    rows = spark.createDataFrame([("a", "x"), ("x", None), (None, "a")], "clinic string, dentist string")
+    out = training.forest_inputs(rows, ("clinic", "dentist"), (), known)
+    assert {(r.clinic, r.dentist): (r._c_clinic, r._c_dentist) for r in out.collect()} == {
+        ("a", "x"): ("a", "x"), ("x", None): (None, "<null>"), (None, "a"): (None, None)}
+
+
+def test_a_failed_gate_stops_the_run(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    assert monitoring.regression_gate(spark, root).first().passed
+    with pytest.raises(monitoring.GateFailed):
+        monitoring.regression_gate(spark, root, version="unheard of")
+    row = monitoring.regression_gate(spark, root, version="unheard of", require_pass=False).first()
+    assert (row.macro_f1, row.mae, row.passed) == (0.0, None, False)

@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chairtime.operators import alerts as al
 from chairtime.plans import monitoring as mo
@@ -13,6 +14,7 @@ from chairtime.sources.tables import SCHEMAS
 from chairtime.streaming import alerts as sa
 from chairtime.streaming import monitor as sm
 from chairtime.streaming import outcomes as so
+from chairtime.streaming.common import read_batches
 from tests.compare import assert_same
 
 
@@ -88,6 +90,9 @@ def test_monitoring_stream_equals_batch(spark, data_dir):
     sm.start(spark, src, out)
     batch = mo.refresh_monitoring(spark, root).toPandas()
     assert_same(sm.latest_snapshot(spark, src, out).toPandas(), batch, ["metric", "label", "value"])
+    # outcomes that come alone refresh the snapshot too
+    history = read_batches(spark, f"{out}/history_outcomes", T.StructType().add("metric", "string").add("value", "double"))
+    assert history.filter("metric = 'labeled_total'").count() == 1
     # a restart with nothing new must not double count
     sm.start(spark, src, out)
     assert_same(sm.latest_snapshot(spark, src, out).toPandas(), batch, ["metric", "label", "value"])
