@@ -13,6 +13,7 @@ from chairtime.operators import alerts as al
 from chairtime.operators import drift as dr
 from chairtime.operators import evaluation as ev
 from chairtime.operators import features as fe
+from chairtime.operators import joint_drift as jd
 from chairtime.operators import monitoring as mo
 from chairtime.operators import profiles as pr
 from chairtime.operators import scoring as sc
@@ -230,6 +231,16 @@ def output_drift(spark: SparkSession, root: str, flag_pp: float = 8.0) -> DataFr
         F.col("slot").cast("int").alias("slot"), "train_share", "live_share", "shift_pp", "flagged")
 
 
+def multivariate_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Drift of all features together between training and the 30 days up to the log's last
+    day, and up to every seventh day before it."""
+    log = prediction_log(spark, root).withColumn("day", F.to_date("request_ts")).filter(F.col("day").isNotNull())
+    first, last = log.agg(F.min("day"), F.max("day")).first()
+    ref = fs.split_matrix(spark, root).filter(F.col("split") == "train").withColumnRenamed(fs.KEY, "key")
+    live = dr.live_features(log, keep=("id", "day")).withColumnRenamed("id", "key")
+    return jd.joint_drift(ref, live, fe.FEATURES, jd.window_ends(first, last) if last else [])
+
+
 def long_case_underestimation(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     lab = mo.labelled(prediction_log(spark, root), outcome_events(spark, root))
     ts = F.try_to_timestamp(F.col("request_ts"))
