@@ -14,7 +14,7 @@ import heapq
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,11 @@ WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 SHORT_WORDS = re.compile(rf"{SPACE}*(?:_|[^\w{SPACE}])*[^\W_]+|{SPACE}*(?:_|[^\w{SPACE}])+|{SPACE}+")
 CROSSING = re.compile(r"[^\W_][\W_]")
 CHUNK_CHARS = 150_000  # of different words that are searched at a time
-SLICE_CHARS = 2_000_000  # of texts whose words are held at a time
+SLICE_CHARS = 2_000_000  # of texts that are encoded at a time
+HELD_WORDS = 250_000  # whose ids are kept for later texts; beyond it, words are collected anew
 LONG_WORD = 48
 NO_RANK = np.int64(1) << 40
+FULL = np.int64((1 << 63) - 1)  # three codes with every bit set
 
 
 def _packed(codes: np.ndarray) -> np.ndarray:
@@ -39,6 +41,14 @@ def _packed(codes: np.ndarray) -> np.ndarray:
     return codes[:, 0] << 42 | codes[:, 1] << 21 | codes[:, 2]
 
 
+class KnownWords:
+    """Words numbered in the order they were met, and the ids of each, end to end."""
+
+    def __init__(self):
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+
 class PieceTable:
     """The ordinary pieces of a model file, ready for searching."""
 
@@ -52,7 +62,7 @@ class PieceTable:
         self.unknown = source.unk_id()
         plain = [i for i in range(len(source)) if not special[i] and not source.is_byte(i)]
         self.single = {names[i]: i for i in plain if len(names[i]) == 1}
-        longer = [i for i in plain if len(names[i]) > 1]
+        longer = sorted((i for i in plain if len(names[i]) > 1), key=names.__getitem__)
         self.width = max(map(len, (names[i] for i in longer)), default=1)
         self.words = WORDS if any(CROSSING.search(names[i]) for i in longer) else SHORT_WORDS
         self.ids = np.array(longer, np.int64)
@@ -83,7 +93,7 @@ class PieceTable:
             key = rank * (len(rank) + 1) + np.append(rank[reach:], np.zeros(reach, np.int64))
             reach *= 2
         suffixes = suffixes[suffixes < len(text)]
-        first, last = self._bound(heads, suffixes, False), self._bound(heads, suffixes, True)
+        first, last = self._ranges(heads, suffixes)
         counts = last - first
         piece = np.repeat(np.arange(len(counts)), counts)
         spot = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts) + first[piece]
@@ -91,17 +101,30 @@ class PieceTable:
         table[suffixes[spot], self.lengths[piece]] = self.ids[piece]
         return table
 
-    def _bound(self, heads: np.ndarray, suffixes: np.ndarray, after: bool) -> np.ndarray:
-        """For every piece the number of suffixes before it, or with ``after`` also of those that begin with it."""
-        low, high = np.zeros(len(self.ids), np.int64), np.full(len(self.ids), len(suffixes))
+    def _ranges(self, heads: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every piece the places of the first suffix that begins with it and of the first one after these."""
+        ordered = heads[suffixes]
+        first = np.searchsorted(ordered, self.codes[0])
+        last = np.searchsorted(ordered, self.codes[0] | ~self.masks[0] & FULL, "right")
+        longer = np.flatnonzero((self.lengths > 3) & (first < last))
+        low, high = first[longer], last[longer]
+        first[longer] = self._bound(heads, suffixes, longer, low, high, False)
+        last[longer] = self._bound(heads, suffixes, longer, first[longer], high, True)
+        return first, last
+
+    def _bound(self, heads: np.ndarray, suffixes: np.ndarray, pieces: np.ndarray, low: np.ndarray, high: np.ndarray,
+               after: bool) -> np.ndarray:
+        """For each of ``pieces``, which share their first three characters with the suffixes from ``low`` to
+        ``high``, the first of these that is not before it, or with ``after`` the first that is behind all it begins."""
+        masks, codes = [m[pieces] for m in self.masks], [c[pieces] for c in self.codes]
         while (low < high).any():
             middle = (low + high) // 2
             start = suffixes[np.minimum(middle, len(suffixes) - 1)]
             before, same = np.zeros(len(low), bool), np.ones(len(low), bool)
-            for k in range(self.columns):
-                here = heads[np.minimum(start + 3 * k, len(heads) - 1)] & self.masks[k]
-                before |= same & (here < self.codes[k])
-                same &= here == self.codes[k]
+            for k in range(1, self.columns):
+                here = heads[np.minimum(start + 3 * k, len(heads) - 1)] & masks[k]
+                before |= same & (here < codes[k])
+                same &= here == codes[k]
             right = (before | (same & after)) & (low < high)
             low, high = np.where(right, middle + 1, low), np.where(right | (low >= high), high, middle)
         return low
@@ -182,33 +205,41 @@ class PieceTable:
 
     def encode(self, texts: Iterable[str | None]) -> pa.ListArray:
         """Ids of each text: spaces become marks and one is put in front."""
-        out, held, chars = [], [], 0
+        out, held, chars, words = [], [], 0, KnownWords()
         for text in texts:
             held.append(text)
             chars += len(text or "")
             if chars >= SLICE_CHARS:
-                out.append(self._encode_slice(held))
+                out.append(self._encode_slice(held, words))
                 held, chars = [], 0
-        return pa.concat_arrays([*out, self._encode_slice(held)])
+                if len(words.numbers) > HELD_WORDS:
+                    words = KnownWords()
+        return pa.concat_arrays([*out, self._encode_slice(held, words)])
 
-    def _encode_slice(self, texts: list[str | None]) -> pa.ListArray:
-        seen: defaultdict[str, int] = defaultdict(count().__next__)
-        rows = [np.fromiter(map(seen.__getitem__, self.words.findall(SPACE + t.replace(" ", SPACE))), np.int32) if t else
-                np.zeros(0, np.int32) for t in texts]
-        parts, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        words, chunk, chars = iter(seen), [], 0
-        while chunk or not chars:
-            chunk, chars = [], 1
-            for word in words:
+    def _learn(self, words: KnownWords) -> None:
+        """Encode the words that have a number but no ids yet."""
+        parts, sizes = [words.ids], [words.sizes]
+        fresh = islice(words.numbers, len(words.sizes), None)
+        while True:
+            chunk, chars = [], 0
+            for word in fresh:
                 chunk.append(word)
                 chars += len(word) + 1
                 if chars >= CHUNK_CHARS:
                     break
-            if chunk:
-                ids, ends = self.encode_words(chunk)
-                parts.append(ids.astype(np.int32))
-                sizes.append(np.diff(ends))
-        ids, sizes = np.concatenate(parts), np.concatenate(sizes)
+            if not chunk:
+                break
+            ids, ends = self.encode_words(chunk)
+            parts.append(ids.astype(np.int32))
+            sizes.append(np.diff(ends))
+        words.ids, words.sizes = np.concatenate(parts), np.concatenate(sizes)
+
+    def _encode_slice(self, texts: list[str | None], words: KnownWords) -> pa.ListArray:
+        number = words.numbers.__getitem__
+        rows = [np.array(list(map(number, self.words.findall(SPACE + t.replace(" ", SPACE)))), np.int32) if t else
+                np.zeros(0, np.int32) for t in texts]
+        self._learn(words)
+        ids, sizes = words.ids, words.sizes
         starts, out = np.cumsum(sizes) - sizes, [pa.array([], pa.list_(pa.int32()))]
         for k in range(0, len(rows), 512):
             used = np.concatenate(rows[k:k + 512])
@@ -254,3 +285,17 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
             yield pc.if_else(column.is_null(), None, table.decode(column))
 
     return decoded(ids)
+
+
+def proven_pieces(text: Column, model: bytes) -> Column:
+    """``(ids, round_trip)`` of each text: its ids, and whether these decode to it again. Null and empty
+    texts have no ids and decode to the empty text. One worker does both, so texts are sent once."""
+    @F.arrow_udf("ids array<int>, round_trip boolean")
+    def coded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = PieceTable(model)
+        for column in columns:
+            ids = table.encode(text.as_py() for text in column)
+            same = pc.equal(table.decode(ids), pc.fill_null(column.cast(pa.string()), ""))
+            yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+
+    return coded(text)

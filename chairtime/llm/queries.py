@@ -72,10 +72,8 @@ def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     """Every document as SentencePiece ids, and whether these decode to its text again
     (all do but those that hold the model's own mark for a space)."""
     model = tokenizer_file("piece_bpe_32k.model")
-    coded = _table(spark, root, "documents").select("doc_id", F.crc32(F.coalesce("text", F.lit(""))).alias("crc"),
-                                                    pieces.encode_pieces(F.col("text"), model).alias("ids"))
-    back = F.crc32(pieces.decode_pieces(F.col("ids"), model))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", (back == F.col("crc")).alias("round_trip"))
+    coded = _table(spark, root, "documents").select("doc_id", pieces.proven_pieces(F.col("text"), model).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_ids"), "coded.ids", "coded.round_trip")
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -108,6 +108,26 @@ def test_pieces_equal_the_model(spark):
         assert r.back == (r.text or "").replace("▁", " ")
 
 
+def test_piece_ids_are_proven_by_decoding(spark):
+    model = queries.tokenizer_file("piece_bpe_32k.model")
+    texts = ["one word", " two  spaces ", "a ▁ mark of the model", "", None, "ünïcödé 漢字 🎈", "x" * 5000]
+    got = rows(spark, texts).withColumn("coded", pieces.proven_pieces(F.col("text"), model)).select(
+        "text", "coded.*", pieces.encode_pieces(F.col("text"), model).alias("alone")).collect()
+    assert all(r.ids == r.alone for r in got)
+    assert [r.text for r in got if not r.round_trip] == ["a ▁ mark of the model"]
+
+
+def test_words_met_again_keep_their_ids(monkeypatch):
+    """Whatever is kept of earlier texts, ids stay the same."""
+    table = pieces.PieceTable(queries.tokenizer_file("piece_bpe_32k.model"))
+    texts = [f"the same words {k % 3} and number{k} again" for k in range(200)]
+    whole = table.encode(texts)
+    monkeypatch.setattr(pieces, "SLICE_CHARS", 300)
+    for held in (20, 10**6):
+        monkeypatch.setattr(pieces, "HELD_WORDS", held)
+        assert table.encode(texts).equals(whole)
+
+
 def test_packing_keeps_every_token_once(spark):
     rng = random.Random(SEED)
     ranks = queries.tokenizer_file("byte_bpe_50k.tiktoken")
