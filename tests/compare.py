@@ -54,3 +54,29 @@ def assert_same(spark_df: pd.DataFrame, duck_df: pd.DataFrame, cols) -> None:
                 assert abs(u - v) <= 1e-6 * max(1.0, abs(u), abs(v)), f"row {i} col {c}: {u} != {v}\n{x}\n{y}"
             else:
                 assert u == v, f"row {i} col {c}: {u!r} != {v!r}\nspark {x}\nduck  {y}"
+
+
+def _psi(expected, actual):
+    e, a = (np.where(x == 0, 1e-6, x) for x in (expected, actual))
+    return float(np.sum((a - e) * np.log(a / e)))
+
+
+def drift_between(reference, live):
+    """``(psi, method, reference values, live values)`` of one feature, computed plainly."""
+    r, lv = (side.dropna().astype(float).to_numpy() for side in (reference, live))
+    counts = len(r), len(lv)
+    if 0 in counts:
+        return 0.0, "empty", *counts
+    values = np.union1d(r, lv)
+    if len(values) <= 10:
+        return _psi(*(np.array([np.mean(side == v) for v in values]) for side in (r, lv))), "discrete", *counts
+    edges = np.unique(np.percentile(r, np.arange(0, 101, 10)))
+    if len(edges) < 3:
+        return 0.0, "quantile", *counts
+
+    def shares(x):
+        x = x[(x >= edges[0]) & (x <= edges[-1])]
+        bins = np.clip(np.searchsorted(edges, x, side="right") - 1, 0, len(edges) - 2)
+        return np.bincount(bins, minlength=len(edges) - 1) / max(len(x), 1)
+
+    return _psi(shares(r), shares(lv)), "quantile", *counts

@@ -16,7 +16,7 @@ from chairtime.plans import feature_store as fs
 from chairtime.plans import ingest as ig
 from chairtime.plans import models as md
 from chairtime.plans import monitoring as mo
-from tests.compare import assert_same
+from tests.compare import assert_same, drift_between
 
 
 @pytest.fixture(scope="module")
@@ -251,44 +251,16 @@ def test_alert_episodes(spark, root):
     assert_same(mo.evaluate_alerts(spark, root).toPandas(), want, list(want.columns))
 
 
-def _psi(e, a):
-    e = np.where(e == 0, 1e-6, e)
-    a = np.where(a == 0, 1e-6, a)
-    return float(np.sum((a - e) * np.log(a / e)))
-
-
 def test_feature_drift(spark, root):
     ref = md.train_matrix(spark, root).select(*FEATURES).toPandas()
     live = mo.live_features(spark, root).toPandas()
     got = mo.feature_drift(spark, root).toPandas().set_index("feature")
     for f in FEATURES:
-        r = ref[f].dropna().astype(float).to_numpy()
-        lv = live[f].dropna().astype(float).to_numpy()
-        r, lv = r[~np.isnan(r)], lv[~np.isnan(lv)]
+        want, method, ref_rows, live_rows = drift_between(ref[f], live[f])
         row = got.loc[f]
-        if len(r) == 0 or len(lv) == 0:
-            assert row.method == "empty" and row.psi == 0
-            continue
-        values = np.union1d(r, lv)
-        if len(values) <= 10:
-            e = np.array([np.mean(r == v) for v in values])
-            a = np.array([np.mean(lv == v) for v in values])
-            want, method = _psi(e, a), "discrete"
-        else:
-            edges = np.unique(np.percentile(r, np.arange(0, 101, 10)))
-            method = "quantile"
-            if len(edges) < 3:
-                want = 0.0
-            else:
-                def shares(x):
-                    x = x[(x >= edges[0]) & (x <= edges[-1])]
-                    idx = np.clip(np.searchsorted(edges, x, side="right") - 1, 0, len(edges) - 2)
-                    counts = np.bincount(idx, minlength=len(edges) - 1)
-                    return counts / max(len(x), 1) if len(x) else counts.astype(float)
-                want = _psi(shares(r), shares(lv))
         assert row.method == method, f
         assert abs(row.psi - want) < 1e-6 * max(1, abs(want)), (f, row.psi, want)
-        assert (row.ref_rows, row.live_rows) == (len(r), len(lv))
+        assert (row.ref_rows, row.live_rows) == (ref_rows, live_rows)
 
 
 def test_anonymize_exports(spark, root):
