@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+SPLITS = 500  # of a span of values in one pass over them
+
 
 def feature_stats(matrix: DataFrame, features, unknown_code: F.Column | int | None = None) -> DataFrame:
     """(feature, stat, value): null_rate and mean per feature, plus the
@@ -43,17 +45,59 @@ def class_distribution(df: DataFrame, label: str, by=()) -> DataFrame:
     return counts.withColumn("share", F.col("rows") / total)
 
 
+def values_at(long: DataFrame, wanted: dict[str, set[int]], parts: int = SPLITS) -> dict[tuple[str, int], float]:
+    """The value at each wanted place (from 0) of each column's ascending values, exactly.
+
+    ``long`` holds ``column_name`` and a value ``v`` without nulls. Each pass cuts the span
+    of values that a place must lie in at approximate quantiles, counts what lies on and
+    between the cuts, and goes on in the part that holds the place. A pass shrinks a span
+    about ``parts`` times, and no task ever holds more than the cuts and counts.
+    """
+    found: dict[tuple[str, int], float] = {}
+    spans = {(column, None, None, 0): places for column, places in wanted.items() if places}
+    while spans:
+        open_spans = F.broadcast(long.sparkSession.createDataFrame(
+            [(n, *span[:3]) for n, span in enumerate(spans)], "span int, _column string, low double, high double"))
+        v = F.col("v")
+        inside = long.join(open_spans, (F.col("column_name") == F.col("_column"))
+                           & F.coalesce(v >= F.col("low"), F.lit(True)) & F.coalesce(v <= F.col("high"), F.lit(True)))
+        cuts = inside.groupBy("span").agg(F.array_distinct(F.percentile_approx(
+            v, F.array(*[F.lit(k / parts) for k in range(parts + 1)]), F.lit(10 * parts))).alias("cuts"))
+        # An odd number is a place between two cuts, an even one a cut itself.
+        below = F.expr("aggregate(cuts, 0, (n, c) -> n + IF(c < v, 2, IF(c = v, 1, 0)))")
+        counted = (inside.join(F.broadcast(cuts), "span").groupBy("span", below.alias("part"))
+                   .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("low"), F.max(v).alias("high"),
+                        (F.min(v) == F.max(v)).alias("single")).orderBy("span", "part").collect())
+        narrower: dict[tuple, set[int]] = {}
+        for n, ((column, _, _, before), places) in enumerate(spans.items()):
+            for part in (r for r in counted if r.span == n):
+                here = {p for p in places if before <= p < before + part.n}
+                if part.single:
+                    found |= {(column, p): part.low for p in here}
+                elif here:
+                    narrower[column, part.low, part.high, before] = here
+                before += part.n
+        spans = narrower
+    return found
+
+
 def column_summary(df: DataFrame, cols) -> DataFrame:
     """count, nulls, mean, sample std, min, exact quartiles (linear), max per column."""
     long = df.select(*[F.col(c).cast("double") for c in cols]).unpivot([], list(cols), "column_name", "v")
     v = F.col("v")
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (long.groupBy("column_name").agg(
+    summary = long.groupBy("column_name").agg(
         F.count(v).alias("count"), F.count_if(v.isNull()).alias("nulls"), F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"), F.min(v).alias("min"), q.alias("_q"), F.max(v).alias("max"))
-        .select("column_name", "count", "nulls", "mean",
-                F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
-                F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max"))
+        F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"))
+    counts = {r.column_name: r["count"] for r in summary.select("column_name", "count").collect()}
+    # Quartile k of n values lies at place k * (n - 1) / 4, between two neighbours unless that is whole.
+    places = {c: [divmod(k * (n - 1), 4) for k in (1, 2, 3)] for c, n in counts.items() if n}
+    values = values_at(long.filter(v.isNotNull()), {c: {p + up for p, rest in at for up in (0, rest > 0)} for c, at in places.items()})
+    quartiles = df.sparkSession.createDataFrame(
+        [(c, *[values[c, p] + ((values[c, p + 1] - values[c, p]) * rest / 4 if rest else 0.0) for p, rest in at])
+         for c, at in places.items()], "column_name string, p25 double, p50 double, p75 double")
+    return summary.join(F.broadcast(quartiles), "column_name", "left").select(
+        "column_name", "count", "nulls", "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
+        "p25", "p50", "p75", "max")
 
 
 def label_correlation(df: DataFrame, features, label: str) -> DataFrame:
