@@ -1,11 +1,12 @@
 """Main text of web pages, by removal of each site's template.
 
 Every element's subtree is hashed and Spark counts on how many different pages of a
-host it recurs; what recurs often is template and is deleted. Elements that say what
-they are (``nav``, ``class="ad"``) are left out at once, which also serves sites of
-few pages. Where a page marks its article, only that is main text, and nothing in it
-is ever taken for template. An article inside an element that is left out (or one so
-named itself) is kept unless the page has another.
+host it recurs; what recurs often is template and is deleted. Of what is left, elements
+that say what they are (``nav``, ``class="ad"``) go by their name: adverts and comments
+that change from page to page, and all boilerplate of sites of few pages. Where a page
+marks its article, only that is main text, and nothing in it is ever taken for template.
+An article inside an element that is left out (or one so named itself) is kept unless
+the page has another.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import html
 import re
 from collections import Counter
 from hashlib import blake2b
-from itertools import accumulate
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,7 +27,6 @@ from chairtime.session import run_dir
 MIN_PAGES, MIN_SHARE = 8, 0.5
 
 
-
 def _tokens(inside: str) -> re.Pattern:
     """Comments, elements without text, tags, declarations, and a ``<`` that begins none of
     them. ``inside`` lists what a tag cannot hold outside and inside quotes."""
@@ -88,19 +88,32 @@ def _kept(marks: set[str]) -> tuple[str, ...]:
 class _Element(NamedTuple):
     tag: str
     out: bool  # left out by its name
+    silent: bool  # so named inside a line of text, which goes on without it
     mark: str
     before: int  # blocks before it
     block: int  # place of the nearest element that is not inline, itself included
     content: list[str]  # text and tags, with hashes for the elements in it; inline ones share their parent's
 
 
-def parse(page: str) -> tuple[list[str], list[tuple[int, int, int]]]:
-    """The blocks of possible main text, and for every subtree that may be template its
-    hash and the first and last (exclusive) of the blocks that its removal deletes.
-    Time and result grow with the length of the page, however deep its elements are."""
-    top = _Element("", False, "", 0, 0, [])
+class Page(NamedTuple):
+    """All blocks of text, which of them may be main text by their names, and for every
+    subtree that may be template its hash and the first and last (exclusive) of the blocks
+    that its removal deletes."""
+
+    blocks: list[str]
+    main: list[bool]
+    subtrees: list[tuple[int, int, int]]
+
+    @property
+    def named_main(self) -> list[str]:
+        return list(compress(self.blocks, self.main))
+
+
+def parse(page: str) -> Page:
+    """Time and result grow with the length of the page, however deep its elements are."""
+    top = _Element("", False, False, "", 0, 0, [])
     stack, open_tags = [top], Counter()
-    blocks: list[tuple[str, str]] = []  # text, mark
+    blocks: list[tuple[str, str | None]] = []  # text, and its mark unless it is left out
     subtrees: list[tuple[int, int, int]] = []
     parts: list[str] = []
 
@@ -108,7 +121,8 @@ def parse(page: str) -> tuple[list[str], list[tuple[int, int, int]]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks.append((text, stack[-1].mark))
+            home = stack[stack[-1].block]
+            blocks.append((text, None if home.out else home.mark))
 
     def close(n: int) -> None:
         """Close the open elements from number ``n`` on."""
@@ -125,7 +139,7 @@ def parse(page: str) -> tuple[list[str], list[tuple[int, int, int]]]:
 
     def text(piece: str) -> None:
         stack[-1].content.append(piece)
-        if not stack[-1].out:
+        if not stack[-1].silent:
             parts.append(piece)
 
     at, token = 0, TOKEN
@@ -156,58 +170,71 @@ def parse(page: str) -> tuple[list[str], list[tuple[int, int, int]]]:
         out = tag not in ("article", "main") and (named or around.out)
         mark = "" if out else _mark(tag, around.out, around.mark, open_tags["main"] > 0, named)
         inline = tag in INLINE
-        stack.append(_Element(tag, out, mark, len(blocks), around.block if inline else len(stack),
+        silent = inline and (around.silent or (out and not around.out))
+        stack.append(_Element(tag, out, silent, mark, len(blocks), around.block if inline else len(stack),
                               around.content if inline else []))
         open_tags[tag] += 1
     text(page[at:])
     close(1)
     close_block()
-    kept = _kept({mark for _, mark in blocks})
+    kept = _kept({mark for _, mark in blocks if mark is not None})
+    main = [mark in kept for _, mark in blocks]
     if "" not in kept:  # nothing in a marked article is template
-        subtrees = [(own, 0, 0) for own, _, _ in subtrees]
-    return [block for block, mark in blocks if mark in kept], sorted(set(subtrees))
+        before = [0, *accumulate(main)]
+        subtrees = [(own, first, last) if before[first] == before[last] else (own, 0, 0) for own, first, last in subtrees]
+    return Page([text for text, _ in blocks], main, sorted(set(subtrees)))
 
 
 SUBTREES = pa.list_(pa.struct([("part", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))
 
 
 def parsed(page: Column) -> Column:
-    @F.arrow_udf("struct<blocks:array<string>,subtrees:array<struct<part:bigint,first:int,last:int>>>")
+    """The fields of ``Page`` and ``own``, a hash of what may be main text by its names."""
+    @F.arrow_udf("struct<own:bigint,blocks:array<string>,main:array<boolean>,subtrees:array<struct<part:bigint,first:int,last:int>>>")
     def read(column: pa.Array) -> pa.Array:
         rows = []
         for cell in column:
-            blocks, subtrees = parse(cell.as_py() or "")
-            rows.append({"blocks": blocks, "subtrees": [dict(zip(("part", "first", "last"), t, strict=True)) for t in subtrees]})
-        return pa.array(rows, pa.struct([("blocks", pa.list_(pa.string())), ("subtrees", SUBTREES)]))
+            found = parse(cell.as_py() or "")
+            own = blake2b("\n".join(found.named_main).encode("utf-8", "surrogatepass"), digest_size=8).digest()
+            rows.append({"own": int.from_bytes(own, "little", signed=True), "blocks": found.blocks, "main": found.main,
+                         "subtrees": [dict(zip(("part", "first", "last"), t, strict=True)) for t in found.subtrees]})
+        return pa.array(rows, pa.struct([("own", pa.int64()), ("blocks", pa.list_(pa.string())), ("main", pa.list_(pa.bool_())),
+                                         ("subtrees", SUBTREES)]))
 
     return read(page)
 
 
-def without(blocks: Column, subtrees: Column, gone: Column) -> Column:
-    """The blocks that stand in no subtree of ``gone``; null where ``gone`` is."""
-    @F.arrow_udf("array<string>")
-    def cut(texts: pa.Array, trees: pa.Array, parts: pa.Array) -> pa.Array:
+def without(blocks: Column, main: Column, subtrees: Column, gone: Column) -> Column:
+    """``text``: the blocks that stand in no subtree of ``gone`` and may be main text by their
+    names; ``template_chars`` and ``named_chars``: what the first and the second rule removed."""
+    @F.arrow_udf("text string, template_chars long, named_chars long")
+    def cut(texts: pa.Array, named: pa.Array, trees: pa.Array, parts: pa.Array) -> pa.Array:
         rows = []
-        for page, found, template in zip(texts, trees, parts, strict=True):
-            if not template.is_valid:
-                rows.append(None)
-                continue
-            template, page = set(template.as_py()), page.as_py()
+        for page, is_main, found, template in zip(texts, named, trees, parts, strict=True):
+            template, page = set(template.as_py() or ()), page.as_py()
             depth = [0] * (len(page) + 1)
-            for tree in found.as_py():
+            for tree in found.as_py() if template else ():
                 if tree["part"] in template:
                     depth[tree["first"]] += 1
                     depth[tree["last"]] -= 1
-            rows.append([block for block, inside in zip(page, accumulate(depth)) if not inside])
-        return pa.array(rows, pa.list_(pa.string()))
+            kept, removed = [], [0, 0]
+            for block, inside, may_stay in zip(page, accumulate(depth), is_main.as_py()):
+                if not inside and may_stay:
+                    kept.append(block)
+                else:
+                    removed[not inside] += len(block)
+            rows.append({"text": " ".join(kept), "template_chars": removed[0], "named_chars": removed[1]})
+        return pa.array(rows, pa.struct([("text", pa.string()), ("template_chars", pa.int64()), ("named_chars", pa.int64())]))
 
-    return cut(*[F.when(gone.isNotNull(), c) for c in (blocks, subtrees)], gone)
+    return cut(blocks, main, subtrees, gone)
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
               min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """``<id_col>, <url_col>, text`` for each row of ``pages``: the blocks of its main text
     in page order, joined by one space; empty if there are none or the page is null.
+    ``template_chars`` and ``named_chars`` tell how much text was removed as the site's
+    template, and how much of the rest by the names of its elements.
 
     A subtree is template if it stands on ``min_share`` of a host's pages or more, and on
     ``min_pages`` at least; copies of one page count once. Pages without a host in their
@@ -216,8 +243,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     spark, folder = pages.sparkSession, run_dir(pages.sparkSession, "main_text")
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     read = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), parsed(F.col(html_col)).alias("p"))
-    print_of = F.xxhash64("host", "p.blocks")
-    read.select("id", "url", "host", print_of.alias("page"), "p.*").write.parquet(f"{folder}/parsed")
+    read.select("id", "url", "host", F.xxhash64("host", "p.own").alias("page"), "p.blocks", "p.main", "p.subtrees").write.parquet(f"{folder}/parsed")
     read = spark.read.parquet(f"{folder}/parsed")
 
     seen = read.select("host", "page", F.explode("subtrees.part").alias("part")).distinct()
@@ -227,7 +253,6 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     inside = read.select("host", "page", F.inline("subtrees")).filter("first < last").select("host", "page", "part")
     gone = inside.distinct().join(template, ["host", "part"]).groupBy("page").agg(F.collect_set("part").alias("gone"))
     gone.write.parquet(f"{folder}/template")  # its size is then known, and decides how it is joined
-    left = without(F.col("blocks"), F.col("subtrees"), F.col("gone"))
+    left = without(F.col("blocks"), F.col("main"), F.col("subtrees"), F.col("gone"))
     return read.join(spark.read.parquet(f"{folder}/template"), "page", "left").select(
-        F.col("id").alias(id_col), F.col("url").alias(url_col),
-        F.array_join(F.coalesce(left, "blocks"), " ").alias("text"))
+        F.col("id").alias(id_col), F.col("url").alias(url_col), left.alias("left")).select(id_col, url_col, "left.*")

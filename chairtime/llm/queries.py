@@ -129,7 +129,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def main_text(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page."""
-    return extraction.main_text(_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+    return extraction.main_text(_table(spark, root, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "template_chars", "named_chars")
 
 
 def token_counts(spark: SparkSession, root: str) -> DataFrame:

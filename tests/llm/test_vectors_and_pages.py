@@ -96,6 +96,19 @@ def test_text_that_recurs_on_a_few_pages_of_a_large_site_is_kept(spark):
     assert found == {k: f"Dish {k} " + ("Salt" if k < 12 else f"Spice {k}") for k in range(40)}
 
 
+def test_template_goes_before_names_are_asked(spark):
+    """A menu that all pages share is template; adverts that change go by their name."""
+    data = [(k, "http://menus.org/", page(f"<nav>Home News</nav><article>Story {k}</article><div class='ad'>Buy {k % 10}</div>"))
+            for k in range(20)]
+    for site, pages in (("template", data), ("few pages", data[:5])):
+        got = main_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+        assert {r.page_id: r.text for r in got} == {k: f"Story {k}" for k, _, _ in pages}
+        menu, advert = len("Home News"), len("Buy 1")
+        want = (menu, advert) if site == "template" else (0, menu + advert)
+        extra = {(r.template_chars - want[0], r.named_chars - want[1]) for r in got}
+        assert len(extra) == 1 and min(extra.pop()) >= 0  # the pages' frame has text of its own
+
+
 def test_nothing_in_a_marked_article_is_template(spark):
     body = "<div>Same story</div><ul><li>Salt</li></ul><table><tr><td>Yes</td></tr></table><figure><figcaption>Map</figcaption></figure>"
     data = [(k, "http://a.org/", page(f"<div>Imprint</div><div><article><h1>Title {k}</h1>{body}</article></div>")) for k in range(12)]
@@ -120,7 +133,7 @@ def test_nothing_in_a_marked_article_is_template(spark):
     ("<div>Story</div><aside><article>Teaser</article></aside>", "Story Teaser"),
 ])
 def test_names_that_leave_an_element_out(body, text):
-    assert " ".join(main_text.parse(page(body))[0]) == text
+    assert " ".join(main_text.parse(page(body)).named_main) == text
 
 
 @pytest.mark.parametrize("piece", [
@@ -132,8 +145,8 @@ def test_a_megabyte_of_broken_markup_takes_seconds(piece):
 
 
 def test_a_tag_without_end_is_text():
-    assert main_text.parse("<p>1 <b and</p><p>2</p> 3 <i")[0] == ["1", "2", "3 <i"]
-    assert main_text.parse("<p>One</p><a href='x <p>two</p>")[0] == ["One", "<a href='x", "two"]
+    assert main_text.parse("<p>1 <b and</p><p>2</p> 3 <i").named_main == ["1", "2", "3 <i"]
+    assert main_text.parse("<p>One</p><a href='x <p>two</p>").named_main == ["One", "<a href='x", "two"]
 
 
 def test_pipeline_stages(spark, data_dir):
