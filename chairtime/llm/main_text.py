@@ -97,12 +97,12 @@ class _Element(NamedTuple):
 
 class Page(NamedTuple):
     """All blocks of text, which of them may be main text by their names, and for every
-    subtree that may be template its hash and the first and last (exclusive) of the blocks
-    that its removal deletes."""
+    subtree that may be template its hash, the first and last (exclusive) of the blocks that
+    its removal deletes, and whether one of these may be main text."""
 
     blocks: list[str]
     main: list[bool]
-    subtrees: list[tuple[int, int, int]]
+    subtrees: list[tuple[int, int, int, bool]]
 
     @property
     def named_main(self) -> list[str]:
@@ -179,25 +179,27 @@ def parse(page: str) -> Page:
     close_block()
     kept = _kept({mark for _, mark in blocks if mark is not None})
     main = [mark in kept for _, mark in blocks]
+    before = [0, *accumulate(main)]
+    judged = {(own, first, last, before[first] < before[last]) for own, first, last in subtrees}
     if "" not in kept:  # nothing in a marked article is template
-        before = [0, *accumulate(main)]
-        subtrees = [(own, first, last) if before[first] == before[last] else (own, 0, 0) for own, first, last in subtrees]
-    return Page([text for text, _ in blocks], main, sorted(set(subtrees)))
+        judged = {(own, 0, 0, False) if holds_main else (own, first, last, False) for own, first, last, holds_main in judged}
+    return Page([text for text, _ in blocks], main, sorted(judged))
 
 
-SUBTREES = pa.list_(pa.struct([("part", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))
+SUBTREES = pa.list_(pa.struct([("part", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("main", pa.bool_())]))
 
 
 def parsed(page: Column) -> Column:
     """The fields of ``Page`` and ``own``, a hash of what may be main text by its names."""
-    @F.arrow_udf("struct<own:bigint,blocks:array<string>,main:array<boolean>,subtrees:array<struct<part:bigint,first:int,last:int>>>")
+    @F.arrow_udf("struct<own:bigint,blocks:array<string>,main:array<boolean>,"
+                 "subtrees:array<struct<part:bigint,first:int,last:int,main:boolean>>>")
     def read(column: pa.Array) -> pa.Array:
         rows = []
         for cell in column:
             found = parse(cell.as_py() or "")
             own = blake2b("\n".join(found.named_main).encode("utf-8", "surrogatepass"), digest_size=8).digest()
             rows.append({"own": int.from_bytes(own, "little", signed=True), "blocks": found.blocks, "main": found.main,
-                         "subtrees": [dict(zip(("part", "first", "last"), t, strict=True)) for t in found.subtrees]})
+                         "subtrees": [dict(zip(("part", "first", "last", "main"), t, strict=True)) for t in found.subtrees]})
         return pa.array(rows, pa.struct([("own", pa.int64()), ("blocks", pa.list_(pa.string())), ("main", pa.list_(pa.bool_())),
                                          ("subtrees", SUBTREES)]))
 
@@ -236,8 +238,9 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     ``template_chars`` and ``named_chars`` tell how much text was removed as the site's
     template, and how much of the rest by the names of its elements.
 
-    A subtree is template if it stands on ``min_share`` of a host's pages or more, and on
-    ``min_pages`` at least; copies of one page count once. Pages without a host in their
+    A subtree is template if it stands on ``min_pages`` of a host's pages or more. One with text
+    that may be main by its names must also stand on ``min_share`` of them, as a large site repeats
+    real text too; menus and footers often come in many variants. Copies of one page count once. Pages without a host in their
     URL are one site. Repeated rows are kept. Other columns are not read.
     """
     spark, folder = pages.sparkSession, run_dir(pages.sparkSession, "main_text")
@@ -249,9 +252,10 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     seen = read.select("host", "page", F.explode("subtrees.part").alias("part")).distinct()
     often = seen.groupBy("host", "part").count().filter(F.col("count") >= min_pages)
     sizes = read.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages")).filter(F.col("pages") >= min_pages)
-    template = often.join(sizes, "host").filter(F.col("count") >= min_share * F.col("pages")).select("host", "part")
-    inside = read.select("host", "page", F.inline("subtrees")).filter("first < last").select("host", "page", "part")
-    gone = inside.distinct().join(template, ["host", "part"]).groupBy("page").agg(F.collect_set("part").alias("gone"))
+    template = often.join(sizes, "host").select("host", "part", (F.col("count") >= min_share * F.col("pages")).alias("wide"))
+    inside = (read.select("host", "page", F.inline("subtrees")).filter("first < last")
+              .groupBy("host", "page", "part").agg(F.bool_or("main").alias("main")))
+    gone = inside.join(template, ["host", "part"]).filter("wide or not main").groupBy("page").agg(F.collect_set("part").alias("gone"))
     gone.write.parquet(f"{folder}/template")  # its size is then known, and decides how it is joined
     left = without(F.col("blocks"), F.col("main"), F.col("subtrees"), F.col("gone"))
     return read.join(spark.read.parquet(f"{folder}/template"), "page", "left").select(

@@ -97,13 +97,13 @@ def test_text_that_recurs_on_a_few_pages_of_a_large_site_is_kept(spark):
 
 
 def test_template_goes_before_names_are_asked(spark):
-    """A menu that all pages share is template; adverts that change go by their name."""
-    data = [(k, "http://menus.org/", page(f"<nav>Home News</nav><article>Story {k}</article><div class='ad'>Buy {k % 10}</div>"))
+    """Menus that many pages share are template, in two variants too; adverts that change go by their name."""
+    data = [(k, "http://menus.org/", page(f"<nav>{('Home News', 'News Home')[k % 2]}</nav><article>Story {k}</article><div class='ad'>Buy {k + 10}</div>"))
             for k in range(20)]
     for site, pages in (("template", data), ("few pages", data[:5])):
         got = main_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
         assert {r.page_id: r.text for r in got} == {k: f"Story {k}" for k, _, _ in pages}
-        menu, advert = len("Home News"), len("Buy 1")
+        menu, advert = len("Home News"), len("Buy 10")
         want = (menu, advert) if site == "template" else (0, menu + advert)
         extra = {(r.template_chars - want[0], r.named_chars - want[1]) for r in got}
         assert len(extra) == 1 and min(extra.pop()) >= 0  # the pages' frame has text of its own
