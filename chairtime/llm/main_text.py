@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+import uuid
 from collections import Counter
 from hashlib import blake2b
 from itertools import accumulate, compress
@@ -246,8 +247,12 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     spark, folder = pages.sparkSession, run_dir(pages.sparkSession, "main_text")
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     read = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), parsed(F.col(html_col)).alias("p"))
-    read.select("id", "url", "host", F.xxhash64("host", "p.own").alias("page"), "p.blocks", "p.main", "p.subtrees").write.parquet(f"{folder}/parsed")
-    read = spark.read.parquet(f"{folder}/parsed")
+    # Bucketed by what it is joined on later, so that the texts are stored once and never shuffled.
+    table = f"main_text_{uuid.uuid4().hex}"
+    (read.select("id", "url", "host", F.xxhash64("host", "p.own").alias("page"), "p.blocks", "p.main", "p.subtrees")
+     .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "page")
+     .option("path", f"{folder}/parsed").option("compression", "zstd").format("parquet").saveAsTable(table))
+    read = spark.table(table)
 
     seen = read.select("host", "page", F.explode("subtrees.part").alias("part")).distinct()
     often = seen.groupBy("host", "part").count().filter(F.col("count") >= min_pages)
@@ -258,5 +263,5 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     gone = inside.join(template, ["host", "part"]).filter("wide or not main").groupBy("page").agg(F.collect_set("part").alias("gone"))
     gone.write.parquet(f"{folder}/template")  # its size is then known, and decides how it is joined
     left = without(F.col("blocks"), F.col("main"), F.col("subtrees"), F.col("gone"))
-    return read.join(spark.read.parquet(f"{folder}/template"), "page", "left").select(
+    return read.join(spark.read.parquet(f"{folder}/template").hint("shuffle_hash"), "page", "left").select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), left.alias("left")).select(id_col, url_col, "left.*")

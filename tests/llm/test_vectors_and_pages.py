@@ -69,6 +69,19 @@ def page(body):
     return f"<!DOCTYPE html><html><head><title>t</title><style>p{{}}</style></head><body>{body}</body></html>"
 
 
+def test_texts_of_pages_are_not_shuffled(spark):
+    data = [(k, "http://a.example/", f"<p>Text {k}</p>") for k in range(20)]
+    found = main_text.main_text(spark.createDataFrame(data, "page_id long, url string, html string"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for templates of many pages
+    try:
+        plan = found.select("*")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 1 and "Bucketed: true" in plan
+        assert {(r.page_id, r.text) for r in found.collect()} == {(k, f"Text {k}") for k in range(20)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_main_text_of_marked_articles(spark):
     html = page(
         "<script>var t='</p>';</script><header>Site</header><nav><ul><li>Home</ul></nav><div class='ad big'>Buy</div>"
