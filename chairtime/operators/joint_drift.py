@@ -31,21 +31,42 @@ def shuffled(places: np.ndarray, size: int, seed: int, shuffles: int = SHUFFLES)
     """Where ``places`` of 0..size-1 go in each of several permutations, one a column. A place's
     goal depends on nothing but the arguments, so tasks agree without exchanging anything."""
     bits = max(4, (size - 1).bit_length())
-    mask, half = np.uint64((1 << bits) - 1), np.uint64(bits // 2)
+    kind = np.uint32 if bits <= 32 else np.uint64  # only the lowest bits matter
+    mask, half = kind((1 << bits) - 1), kind(bits // 2)
     keys = np.random.default_rng(seed).integers(0, 1 << 62, (4, 2, shuffles), dtype=np.uint64)
-    x = np.repeat(places.astype(np.uint64)[:, None], shuffles, axis=1)
-    outside = np.ones(x.shape, bool)
-    while outside.any():  # both steps permute 0..mask; walking on until inside permutes 0..size-1
-        row, column = np.nonzero(outside)
-        y = x[row, column]
-        for odd, added in keys:
-            y = (y * (odd[column] | np.uint64(1)) + added[column]) & mask
-            y ^= y >> half
-        x[row, column] = y
-        outside[row, column] = y >= size
+    odd, added = (keys[:, 0] | np.uint64(1)).astype(kind), keys[:, 1].astype(kind)
+
+    def step(x: np.ndarray, column) -> np.ndarray:
+        for factor, term in zip(odd, added, strict=True):
+            x = x * factor[column]
+            x += term[column]
+            x &= mask
+            x ^= x >> half
+        return x
+
+    # Each step permutes 0..mask; walking on until inside permutes 0..size-1.
+    x = step(places.astype(kind)[:, None], slice(None))
+    flat = x.reshape(-1)
+    outside = np.flatnonzero(flat >= size)
+    while len(outside):
+        moved = step(flat[outside], outside % shuffles)
+        flat[outside] = moved
+        outside = outside[moved >= size]
     return x.astype(np.int64)
 
 
+def cos_sin(angle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both from the tangent of half the angle, the only one of the three that numpy computes
+    for several numbers at once."""
+    tangent = np.tan(angle / 2)
+    share = tangent * tangent
+    share += 1
+    np.divide(2, share, out=share)
+    tangent *= share
+    share -= 1
+    return share, tangent
+
+
 def scaled(df: DataFrame, features, scales: dict) -> F.Column:
     """The features in units of the reference's deviation from its mean; missing ones 0."""
     def one(f: str) -> F.Column:
@@ -90,8 +111,7 @@ def joint_drift(ref: DataFrame, live: DataFrame, features, ends: list[date], day
             for at in range(0, len(pdf), SLICE):
                 part = pdf.iloc[at:at + SLICE]
                 place = part["place"].to_numpy() - 1
-                angle = np.stack(part["x"].to_numpy()) @ waves
-                cos, sin = np.cos(angle), np.sin(angle)
+                cos, sin = cos_sin(np.stack(part["x"].to_numpy()) @ waves)
                 few = np.hstack([cos[:, :SHUFFLE_FREQUENCIES], sin[:, :SHUFFLE_FREQUENCIES]])
                 for k, first, last in windows:
                     m = last - first

@@ -1,5 +1,6 @@
 """Drift of features together, against kernel sums over all pairs."""
 
+import time
 from datetime import date, timedelta
 
 import numpy as np
@@ -22,6 +23,22 @@ def test_shuffles_are_permutations():
     assert 0.08 < kept[:300].mean() < 0.12 and np.std(kept[:300].sum(axis=0)) > 3  # hypergeometric: 4.35
 
 
+def test_shuffles_take_little_time():
+    begun = time.process_time()
+    np.cos(np.linspace(0, 50, 12_000_000))
+    unit = time.process_time() - begun  # of this machine
+    begun = time.process_time()
+    for seed in range(10):
+        jd.shuffled(np.arange(1000), 300_000, seed)
+    assert time.process_time() - begun < 0.9 * unit
+
+
+def test_cosines_and_sines():
+    angle = np.append(np.linspace(-60, 60, 10_001), [0, np.pi, -np.pi, 1e6])
+    cos, sin = jd.cos_sin(angle)
+    assert np.allclose(cos, np.cos(angle), rtol=0, atol=1e-14) and np.allclose(sin, np.sin(angle), rtol=0, atol=1e-14)
+
+
 def test_equals_sums_over_all_pairs(spark):
     rng = np.random.default_rng(1)
     ref = rng.normal(size=(600, 3)) * [1, 5, 0] + [0, 3, 7]
