@@ -3,7 +3,10 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from chairtime.operators import scoring as sc
+from chairtime.plans.models import checked_once
 from chairtime.sources.tables import SCHEMAS, read_table
 from chairtime.streaming.scoring import fresh_deliveries
 
@@ -30,3 +33,16 @@ def test_earliest_deliveries_and_each_rejection_once(spark, data_dir):
     for request, at in sorted(set(times) - rejected, reverse=True):
         kept[request] = at
     assert kept == earliest
+
+
+def test_bodies_are_parsed_once_while_in_use(spark):
+    # Requests made up for this test.
+    good = '{"treatmentSymptoms": "scaling", "clinicId": "C1", "totalAmount": 900, "selectedDateTime": "2025-07-11T08:30:00"}'
+    deliveries = spark.createDataFrame([("a", 2, good), ("a", 1, good), ("b", 1, "{}"), ("c", 1, None), ("c", 3, good)], "request_id string, at int, body string")
+    deliveries = deliveries.select("request_id", F.timestamp_seconds("at").alias("received_at"), "body").repartition(3)
+    with checked_once(deliveries) as (validated, rows):
+        rejected = validated.filter(~F.col("valid"))
+        assert rejected._jdf.queryExecution().executedPlan().toString().count("parseJson") == 1
+        assert sorted((r.request_id, r.reason) for r in rejected.collect()) == [("b", "blank_treatment"), ("c", "malformed_json")]
+        assert sorted((r.request_id, r.at) for r in rows.select("request_id", F.unix_seconds("received_at").alias("at")).collect()) == [("a", 1), ("c", 3)]
+    assert not validated.is_cached and not rows.is_cached
