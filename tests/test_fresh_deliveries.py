@@ -35,6 +35,11 @@ def test_earliest_deliveries_and_each_rejection_once(spark, data_dir):
     assert kept == earliest
 
 
+def test_what_was_seen_is_kept_without_a_python_call_per_request(spark, data_dir):
+    source = spark.readStream.schema(SCHEMAS["predict_requests"]).parquet(os.path.join(data_dir, "sf0.001", "predict_requests.parquet"))
+    assert "Pandas" not in fresh_deliveries(source)._jdf.queryExecution().analyzed().toString()
+
+
 def test_bodies_are_parsed_once_while_in_use(spark):
     # Requests made up for this test.
     good = '{"treatmentSymptoms": "scaling", "clinicId": "C1", "totalAmount": 900, "selectedDateTime": "2025-07-11T08:30:00"}'
